@@ -51,6 +51,6 @@ def test_live_snapshot_matches_sql(spark, name, request):
     from conftest import tables_dir
 
     d = tables_dir(name)
-    assert_matches_sql(history.live_snapshot(spark, d), d, running.LIVE_SNAPSHOT_SQL, ["stock"])
-    assert_matches_sql(history.running_stats(spark, d), d, running.RUNNING_STATS_SQL, ["stock"])
-    assert_matches_sql(history.anomalies(spark, d), d, running.ANOMALIES_SQL, ["stock"])
+    assert_matches_sql(history.live_snapshot(spark, d), d, history.LIVE_SNAPSHOT_SQL, ["stock"])
+    assert_matches_sql(history.running_stats(spark, d), d, history.RUNNING_STATS_SQL, ["stock"])
+    assert_matches_sql(history.anomalies(spark, d), d, history.ANOMALIES_SQL, ["stock"])

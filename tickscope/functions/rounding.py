@@ -48,3 +48,49 @@ def round_half_up_sql(expr: str, decimals: int = 4) -> str:
 
 def r4_sql(expr: str) -> str:
     return round_half_up_sql(expr, 4)
+
+
+# Scaled prices up to this magnitude convert exactly between double and long.
+_EXACT_SCALED_LIMIT = float(2**53)
+
+
+def _exact_units_sql(col: str) -> str:
+    scaled = f"({col} * 10000.0)"
+    return f"(abs(round({scaled})) < {_EXACT_SCALED_LIMIT!r} AND abs({scaled} - round({scaled})) <= 1e-6)"
+
+
+def mean_r4_expr(col: str = "price") -> str:
+    """Spark SQL aggregate: the mean of ``col`` rounded to 4 decimals, halves
+    up, exact.
+
+    A mean of prices with at most 4 decimals often lies exactly on a tie (the
+    mean of eight 2-decimal prices has 5 decimals), and a double sum then
+    lands on either side depending on summation order. When every value is an
+    exact multiple of 0.0001, the sum is taken in integer units of 0.0001 and
+    divided with integer half-up rounding, which is exact and independent of
+    order and partitioning; otherwise, or if the integer sum overflows, the
+    double mean is rounded instead.
+    """
+    exact = _exact_units_sql(col)
+    total = f"try_sum(CASE WHEN {exact} THEN CAST(round({col} * 10000.0) AS BIGINT) END)"
+    units = f"(sign({total}) * ((abs(CAST({total} AS DECIMAL(38,0))) * 2 + count({col})) div (count({col}) * 2)))"
+    return (
+        f"CASE WHEN count_if(NOT {exact}) = 0 AND count({col}) > 0 AND {total} IS NOT NULL "
+        f"THEN {units} / 10000.0 ELSE {round_half_up_sql(f'avg({col})')} END"
+    )
+
+
+def mean_r4(col: str = "price") -> Column:
+    """Column form of ``mean_r4_expr`` for ``groupBy().agg``."""
+    return F.expr(mean_r4_expr(col))
+
+
+def mean_r4_sql(col: str = "price") -> str:
+    """The same exact rounded mean as SQL text for the SQL twins."""
+    exact = _exact_units_sql(col)
+    total = f"sum(CASE WHEN {exact} THEN CAST(round({col} * 10000.0) AS HUGEINT) END)"
+    units = f"(sign({total}) * ((abs({total}) * 2 + count({col})) // (count({col}) * 2)))"
+    return (
+        f"(CASE WHEN count_if(NOT {exact}) = 0 AND count({col}) > 0 AND abs({total}) <= 9223372036854775807 "
+        f"THEN {units} / 10000.0 ELSE {round_half_up_sql(f'avg({col})')} END)"
+    )

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.functions.labels import ANOMALY_Z, momentum_trend
-from tickscope.functions.rounding import r4, r4_sql
-from tickscope.functions.validity import TICK_ORDER, VALID_TICK_SQL
+from tickscope.functions.rounding import mean_r4, mean_r4_sql, r4, r4_sql
+from tickscope.functions.validity import TICK_ORDER
 
 RUNNING_COLUMNS = ["stock", "avg_price", "max_price", "min_price", "total_ticks", "volatility", "current_price"]
 SNAPSHOT_COLUMNS = RUNNING_COLUMNS + ["coeff_variation", "z_score", "is_anomaly", "momentum", "trend"]
@@ -31,7 +31,7 @@ def running_aggregates(order: Sequence[str] = TICK_ORDER) -> list[Column]:
     """Unrounded running aggregates; ``order`` names the tick-order columns."""
     n = F.count(F.lit(1))
     return [
-        F.avg("price").alias("avg_price"),
+        mean_r4("price").alias("avg_price"),
         F.max("price").alias("max_price"),
         F.min("price").alias("min_price"),
         n.alias("total_ticks"),
@@ -89,7 +89,7 @@ def running_stats_sql(ticks_sql: str, order_sql: str = "timestamp DESC, seq DESC
     return f"""
 WITH t AS ({ticks_sql}),
 agg AS (
-  SELECT stock, avg(price) AS m, max(price) AS mx, min(price) AS mn, count(*) AS n,
+  SELECT stock, {mean_r4_sql('price')} AS m, max(price) AS mx, min(price) AS mn, count(*) AS n,
          CASE WHEN count(*) > 1 THEN stddev_samp(price) ELSE 0.0 END AS sd
   FROM t GROUP BY stock),
 cur AS (
@@ -116,11 +116,3 @@ SELECT stock, avg_price, max_price, min_price, total_ticks, volatility, current_
 FROM z
 """
 
-
-VALID_TICK_LOG_SQL = f"SELECT seq, stock, price, timestamp FROM tick_log WHERE {VALID_TICK_SQL}"
-
-RUNNING_STATS_SQL = running_stats_sql(VALID_TICK_LOG_SQL)
-LIVE_SNAPSHOT_SQL = live_snapshot_sql(VALID_TICK_LOG_SQL)
-ANOMALIES_SQL = f"""
-SELECT stock, current_price, avg_price, volatility, z_score FROM ({LIVE_SNAPSHOT_SQL}) WHERE is_anomaly
-"""
