@@ -43,6 +43,9 @@ CASES = [
     (h.prediction_panel, h.PREDICTION_PANEL_SQL, ["stock"]),
     (h.sector_summary, h.SECTOR_SUMMARY_SQL, ["sector"]),
     (h.symbol_history, h.SYMBOL_HISTORY_SQL, ["stock", "tick_index"]),
+    (h.end_of_day_snapshot, h.END_OF_DAY_SNAPSHOT_SQL, ["day", "stock"]),
+    (h.daily_trend, h.DAILY_TREND_SQL, ["day", "stock"]),
+    (h.anomaly_replay, h.ANOMALY_REPLAY_SQL, ["seq"]),
 ]
 
 

@@ -57,9 +57,10 @@ def running_stats(ticks: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataFr
     return round_running(ticks.groupBy("stock").agg(*running_aggregates(order)))
 
 
-def add_signals(stats: DataFrame, anomaly_z: float = ANOMALY_Z) -> DataFrame:
+def add_signals(stats: DataFrame, anomaly_z: float = ANOMALY_Z, keys: Sequence[str] = ()) -> DataFrame:
     """Derive variation, z-score, anomaly flag, momentum and trend from the
-    rounded running statistics; divisors that are not positive give 0."""
+    rounded running statistics; divisors that are not positive give 0.
+    ``keys`` are extra columns kept in front (such as a day)."""
     avg_p, vol, cur = F.col("avg_price"), F.col("volatility"), F.col("current_price")
     z = F.when(vol > 0, r4((cur - avg_p) / vol)).otherwise(F.lit(0.0))
     return (
@@ -68,7 +69,7 @@ def add_signals(stats: DataFrame, anomaly_z: float = ANOMALY_Z) -> DataFrame:
         .withColumn("is_anomaly", F.abs(F.col("z_score")) > anomaly_z)
         .withColumn("momentum", r4(cur - avg_p))
         .withColumn("trend", momentum_trend("momentum"))
-        .select(*SNAPSHOT_COLUMNS)
+        .select(*keys, *SNAPSHOT_COLUMNS)
     )
 
 
@@ -84,35 +85,39 @@ def anomalies(snapshot: DataFrame) -> DataFrame:
 
 # --- SQL twins -------------------------------------------------------------
 
-def running_stats_sql(ticks_sql: str, order_sql: str = "timestamp DESC, seq DESC") -> str:
-    """SQL for ``running_stats`` over a relation with stock, price, timestamp, seq."""
+def running_stats_sql(ticks_sql: str, order_sql: str = "timestamp DESC, seq DESC", keys: tuple[str, ...] = ("stock",)) -> str:
+    """SQL for ``running_stats`` over a relation with stock, price, timestamp,
+    seq, grouped by ``keys``."""
+    k = ", ".join(keys)
+    on = " AND ".join(f"agg.{c} = cur.{c}" for c in keys)
+    sel = ", ".join(f"agg.{c}" for c in keys)
     return f"""
 WITH t AS ({ticks_sql}),
 agg AS (
-  SELECT stock, {mean_r4_sql('price')} AS m, max(price) AS mx, min(price) AS mn, count(*) AS n,
+  SELECT {k}, {mean_r4_sql('price')} AS m, max(price) AS mx, min(price) AS mn, count(*) AS n,
          CASE WHEN count(*) > 1 THEN stddev_samp(price) ELSE 0.0 END AS sd
-  FROM t GROUP BY stock),
+  FROM t GROUP BY {k}),
 cur AS (
-  SELECT stock, price FROM (
-    SELECT stock, price, row_number() OVER (PARTITION BY stock ORDER BY {order_sql}) AS rn FROM t)
+  SELECT {k}, price FROM (
+    SELECT {k}, price, row_number() OVER (PARTITION BY {k} ORDER BY {order_sql}) AS rn FROM t)
   WHERE rn = 1)
-SELECT agg.stock, {r4_sql('m')} AS avg_price, {r4_sql('mx')} AS max_price, {r4_sql('mn')} AS min_price,
+SELECT {sel}, {r4_sql('m')} AS avg_price, {r4_sql('mx')} AS max_price, {r4_sql('mn')} AS min_price,
        n AS total_ticks, {r4_sql('sd')} AS volatility, {r4_sql('cur.price')} AS current_price
-FROM agg JOIN cur ON agg.stock = cur.stock
+FROM agg JOIN cur ON {on}
 """
 
 
-def live_snapshot_sql(ticks_sql: str, order_sql: str = "timestamp DESC, seq DESC") -> str:
+def live_snapshot_sql(ticks_sql: str, order_sql: str = "timestamp DESC, seq DESC", keys: tuple[str, ...] = ("stock",)) -> str:
+    k = ", ".join(keys)
     return f"""
-WITH rs AS ({running_stats_sql(ticks_sql, order_sql)}),
+WITH rs AS ({running_stats_sql(ticks_sql, order_sql, keys)}),
 z AS (
   SELECT *, CASE WHEN volatility > 0 THEN {r4_sql('(current_price - avg_price) / volatility')} ELSE 0.0 END AS z_score,
          {r4_sql('current_price - avg_price')} AS momentum
   FROM rs)
-SELECT stock, avg_price, max_price, min_price, total_ticks, volatility, current_price,
+SELECT {k}, avg_price, max_price, min_price, total_ticks, volatility, current_price,
        CASE WHEN avg_price > 0 THEN {r4_sql('volatility / avg_price * 100.0')} ELSE 0.0 END AS coeff_variation,
        z_score, abs(z_score) > 2.0 AS is_anomaly, momentum,
        CASE WHEN momentum > 1.0 THEN 'UPTREND' WHEN momentum < -1.0 THEN 'DOWNTREND' ELSE 'SIDEWAYS' END AS trend
 FROM z
 """
-

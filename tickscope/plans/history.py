@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickscope.functions.validity import VALID_TICK_SQL
-from tickscope.operators import bands, correlation, dashboard, descriptive, forecast, ordering, quality, running, trend
+from tickscope.operators import bands, correlation, dashboard, descriptive, forecast, ordering, quality, replay, running, trend
 from tickscope.sources.tables import instruments, tick_log, valid_ticks
 
 VALID_TICK_LOG_SQL = f"SELECT seq, stock, price, timestamp FROM tick_log WHERE {VALID_TICK_SQL}"
@@ -88,6 +88,7 @@ def daily_descriptive(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- data quality ----------------------------------------------------------
 
 TICK_VALIDITY_SQL = quality.TICK_VALIDITY_SQL
+CLEAN_TICKS_SQL = quality.CLEAN_TICKS_SQL
 DUPLICATE_TICKS_SQL = quality.DUPLICATE_TICKS_SQL
 LATE_TICKS_SQL = quality.LATE_TICKS_SQL
 UNKNOWN_SYMBOL_TICKS_SQL = quality.UNKNOWN_SYMBOL_TICKS_SQL
@@ -295,3 +296,25 @@ def prediction_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live snapshot rolled up by instrument sector."""
     return dashboard.sector_summary(live_snapshot(spark, tables_dir), instruments(spark, tables_dir))
+
+
+# --- history replay --------------------------------------------------------
+
+END_OF_DAY_SNAPSHOT_SQL = replay.end_of_day_snapshot_sql(VALID_TICK_LOG_SQL)
+DAILY_TREND_SQL = replay.daily_trend_sql(VALID_TICK_LOG_SQL)
+ANOMALY_REPLAY_SQL = replay.anomaly_replay_sql(VALID_TICK_LOG_SQL)
+
+
+def end_of_day_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live snapshot as it stood at the end of every UTC day."""
+    return replay.end_of_day_snapshot(valid_ticks(spark, tables_dir))
+
+
+def daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20-tick recent trend of each symbol as of the end of each day it ticked."""
+    return replay.daily_trend(valid_ticks(spark, tables_dir))
+
+
+def anomaly_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tick the live snapshot would have flagged as anomalous on arrival."""
+    return replay.anomaly_replay(valid_ticks(spark, tables_dir))

@@ -56,3 +56,25 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+# Marker file written last into a result folder to publish it as complete.
+COMPLETE_MARKER = "_COMPLETE"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``."""
+    fs, p = _hadoop_path(spark, path)
+    fs.create(p, True).close()
