@@ -101,3 +101,36 @@ def test_csv_stream_equals_batch(spark):
 
 def test_side_outputs_module_exports():
     assert callable(side_outputs.band_signals)
+
+
+def _record_file(spark, folder, name, rows):
+    """One Parquet file of stream records built from (offset, timestamp, price)."""
+    import json as _json
+
+    data = [
+        (0, off, None, 0, "ticks", None, _json.dumps({"stock": "S", "price": p, "timestamp": ts}).encode())
+        for off, ts, p in rows
+    ]
+    df = spark.createDataFrame(
+        data,
+        "partition int, offset bigint, timestamp timestamp, timestampType int, topic string, key binary, value binary",
+    )
+    tmp = tempfile.mkdtemp(prefix="rec-")
+    df.coalesce(1).write.parquet(f"{tmp}/o")
+    (part,) = [f for f in os.listdir(f"{tmp}/o") if f.endswith(".parquet")]
+    os.rename(f"{tmp}/o/{part}", f"{folder}/{name}")
+
+
+def test_late_tick_and_restart(spark):
+    landing = tempfile.mkdtemp(prefix="fixture-landing-")
+    root = tempfile.mkdtemp(prefix="fixture-live-")
+    for i, (off, ts, p) in enumerate([(0, 10.0, 100.0), (1, 30.0, 104.0), (2, 20.0, 102.0)]):
+        _record_file(spark, landing, f"tick_messages_{i}.parquet", [(off, ts, p)])
+    live.run_available(live.record_stream(spark, landing, max_files_per_trigger=1), root)
+    snap = outputs.latest(spark, f"{root}/feeds", live.SNAPSHOT).collect()[0]
+    assert (snap["total_ticks"], snap["avg_price"], snap["volatility"], snap["current_price"]) == (3, 102.0, 2.0, 104.0)
+    _record_file(spark, landing, "tick_messages_3.parquet", [(3, 40.0, 106.0)])
+    live.run_available(live.record_stream(spark, landing, max_files_per_trigger=1), root)
+    snap = outputs.latest(spark, f"{root}/feeds", live.SNAPSHOT).collect()[0]
+    assert (snap["total_ticks"], snap["avg_price"], snap["volatility"], snap["current_price"]) == (4, 103.0, 2.582, 106.0)
+    assert spark.read.parquet(f"{root}/archive").count() == 4
