@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickscope.functions.stages import parse_once
 from tickscope.functions.validity import is_finite
 
 HEADER = "stock,price,timestamp"
@@ -48,28 +49,37 @@ def _number(field: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every line: adds ``kind`` (skip, good or bad), the parsed
-    fields, and ``reason`` for bad lines."""
+    fields, and ``reason`` for bad lines.
+
+    Each intermediate (clean text, CSV fields, field count, numbers) is its
+    own projected column, so the regular expressions and casts run once per
+    line instead of once per rule that reads them.
+    """
     text = _clean_text()
-    fields = F.from_csv(text, FIELD_SCHEMA, CSV_OPTIONS)
-    unquoted = F.regexp_replace(text, QUOTED_FIELD_PATTERN, "")
-    field_count = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
-    parsed = lines.withColumn("_text", text).withColumn("_fields", fields).withColumn("_n", field_count)
-    stock = F.col("_fields.f0")
-    price = _number(F.col("_fields.f1"))
-    ts = _number(F.col("_fields.f2"))
+    unquoted = F.regexp_replace(F.col("_text"), QUOTED_FIELD_PATTERN, "")
+    parsed = (
+        lines.withColumn("_text", text)
+        .withColumn("_fields", F.from_csv(F.col("_text"), FIELD_SCHEMA, CSV_OPTIONS))
+        .withColumn("_unquoted", unquoted)
+        .withColumn("_n", F.length("_unquoted") - F.length(F.regexp_replace("_unquoted", ",", "")) + 1)
+        .withColumn("_stock", F.col("_fields.f0"))
+        .withColumn("_price", _number(F.col("_fields.f1")))
+        .withColumn("_ts", _number(F.col("_fields.f2")))
+    )
     reason = (
         F.when(F.col("_n") != 3, F.lit("field_count"))
-        .when(stock.isNull() | (stock == ""), F.lit("empty_stock"))
-        .when(~is_finite(price), F.lit("bad_price"))
-        .when(~is_finite(ts), F.lit("bad_timestamp"))
+        .when(F.col("_stock").isNull() | (F.col("_stock") == ""), F.lit("empty_stock"))
+        .when(~is_finite("_price"), F.lit("bad_price"))
+        .when(~is_finite("_ts"), F.lit("bad_timestamp"))
     )
     skip = (F.col("_text") == "") | (F.col("_text") == HEADER)
-    return parsed.select(
+    classified = parsed.withColumn("_reason", F.when(~skip, reason)).select(
         "file", "line_no", "line",
-        F.when(skip, F.lit("skip")).when(reason.isNull(), F.lit("good")).otherwise(F.lit("bad")).alias("kind"),
-        stock.alias("stock"), price.alias("price"), ts.alias("timestamp"),
-        F.when(~skip, reason).alias("reason"),
+        F.when(skip, F.lit("skip")).when(F.col("_reason").isNull(), F.lit("good")).otherwise(F.lit("bad")).alias("kind"),
+        F.col("_stock").alias("stock"), F.col("_price").alias("price"), F.col("_ts").alias("timestamp"),
+        F.col("_reason").alias("reason"),
     )
+    return parse_once(classified, ["file", "line_no", "line"], ["kind", "stock", "price", "timestamp", "reason"])
 
 
 def good_ticks(lines: DataFrame) -> DataFrame:

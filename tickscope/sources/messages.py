@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.functions.rounding import round_half_up
+from tickscope.functions.stages import parse_once
 from tickscope.functions.validity import valid_tick
 
 DECODE_SCHEMA = "stock variant, price double, timestamp double"
@@ -26,52 +27,53 @@ JSON_OPTIONS = {"allowSingleQuotes": "false"}
 QUARANTINE_COLUMNS = ["partition", "offset", "ingested_at", "value", "reason"]
 
 
-def _text(value: str = "value") -> Column:
-    return F.col(value).cast("string")
-
-
-def decoded_fields(value: str = "value") -> list[Column]:
-    """Columns stock, price, timestamp decoded from the JSON bytes in ``value``."""
-    text = _text(value)
-    utf8 = F.is_valid_utf8(text)
-    parsed = F.from_json(text, DECODE_SCHEMA, JSON_OPTIONS)
-    stock_type = F.schema_of_variant(parsed.getField("stock"))
-    scalar_stock = (stock_type == "STRING") | stock_type.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
-    stock = F.when(utf8 & scalar_stock, parsed.getField("stock").cast("string"))
-    return [
-        stock.alias("stock"),
-        F.when(utf8, parsed.getField("price")).alias("price"),
-        F.when(utf8, parsed.getField("timestamp")).alias("timestamp"),
-    ]
+def _staged_decode(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Decoded stock, price and timestamp next to ``keep``, with the UTF-8
+    text and the parsed struct each computed once per record."""
+    staged = (
+        records.select(*keep, F.col("value").cast("string").alias("_text"))
+        .withColumn("_utf8", F.is_valid_utf8("_text"))
+        .withColumn("_parsed", F.from_json(F.col("_text"), DECODE_SCHEMA, JSON_OPTIONS))
+        .withColumn("_stock_type", F.schema_of_variant(F.col("_parsed.stock")))
+    )
+    scalar_stock = (F.col("_stock_type") == "STRING") | F.col("_stock_type").rlike(
+        "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+    )
+    return staged.select(
+        *keep,
+        "_text",
+        F.when(F.col("_utf8") & scalar_stock, F.col("_parsed.stock").cast("string")).alias("stock"),
+        F.when(F.col("_utf8"), F.col("_parsed.price")).alias("price"),
+        F.when(F.col("_utf8"), F.col("_parsed.timestamp")).alias("timestamp"),
+    )
 
 
 def decode(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per record: ``keep`` columns, decoded fields and ``valid``."""
-    return records.select(*keep, *decoded_fields()).withColumn("valid", valid_tick())
+    decoded = _staged_decode(records, keep).withColumn("valid", valid_tick())
+    return parse_once(decoded, list(keep), ["stock", "price", "timestamp", "valid"])
 
 
-def _is_json_object(value: str = "value") -> Column:
-    """True when the bytes are UTF-8 text holding one JSON object.
+def _is_json_object(text: Column) -> Column:
+    """True when the text holds one JSON object.
 
     ``try_parse_json`` is strict JSON, so objects holding ``NaN`` or
     ``Infinity`` fail it; those are recognised by ``from_json`` having read a
     field. Evaluated only for records that are not valid ticks.
     """
-    text = _text(value)
     variant = F.try_parse_json(text)
     strict_object = F.schema_of_variant(variant).startswith("OBJECT")
-    parsed = F.from_json(text, "stock string, price double, timestamp double", JSON_OPTIONS)
     lenient_object = variant.isNull() & F.ltrim(text).startswith("{") & (
-        parsed.getField("stock").isNotNull() | parsed.getField("price").isNotNull() | parsed.getField("timestamp").isNotNull()
+        F.col("stock").isNotNull() | F.col("price").isNotNull() | F.col("timestamp").isNotNull()
     )
     return F.is_valid_utf8(text) & F.coalesce(strict_object | lenient_object, F.lit(False))
 
 
-def invalid_reason() -> Column:
+def invalid_reason(text: Column) -> Column:
     """The first reason a decoded record is not a valid tick, or null."""
     return (
         F.when(valid_tick(), F.lit(None).cast("string"))
-        .when(~_is_json_object(), F.lit("not_json"))
+        .when(~_is_json_object(text), F.lit("not_json"))
         .when(F.col("stock").isNull(), F.lit("missing_stock"))
         .when(F.col("price").isNull(), F.lit("missing_price"))
         .when(F.col("timestamp").isNull(), F.lit("missing_timestamp"))
@@ -81,12 +83,10 @@ def invalid_reason() -> Column:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Records that do not decode into a valid tick, with raw bytes and reason."""
-    decoded = records.select("partition", "offset", F.col("timestamp").alias("ingested_at"), "value", *decoded_fields())
-    return (
-        decoded.withColumn("reason", invalid_reason())
-        .where(F.col("reason").isNotNull())
-        .select(*QUARANTINE_COLUMNS)
-    )
+    keep = ("partition", "offset", "ingested_at", "value")
+    renamed = records.withColumnRenamed("timestamp", "ingested_at")
+    decoded = _staged_decode(renamed, keep).withColumn("reason", invalid_reason(F.col("_text")))
+    return parse_once(decoded, list(keep), ["reason"]).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def replays(records: DataFrame) -> DataFrame:
