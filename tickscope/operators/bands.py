@@ -14,19 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.functions.labels import band_signal
-from tickscope.functions.rounding import mean_r4, mean_r4_sql, r4, r4_sql
-from tickscope.functions.validity import TICK_ORDER
+from tickscope.functions.rounding import mean_r4_sql, r4, r4_sql
+from tickscope.operators.running import running_stats
 
 BAND_WIDTH_SD = 2.0
 BAND_COLUMNS = ["stock", "upper_band", "lower_band", "middle_band", "band_width", "current_price", "signal"]
 
 
-def bollinger_bands(ticks: DataFrame, k: float = BAND_WIDTH_SD) -> DataFrame:
-    n = F.count(F.lit(1))
-    agg = ticks.groupBy("stock").agg(
-        mean_r4("price").alias("middle_band"),
-        r4(F.coalesce(F.when(n > 1, F.stddev_samp("price")), F.lit(0.0))).alias("sd"),
-        r4(F.max_by("price", F.struct(*TICK_ORDER))).alias("current_price"),
+def bands_from_stats(stats: DataFrame, k: float = BAND_WIDTH_SD) -> DataFrame:
+    """Bands from the rounded running statistics (mean, sample std, current
+    price), so a plan that also needs the live snapshot aggregates once."""
+    agg = stats.select(
+        "stock",
+        F.col("avg_price").alias("middle_band"),
+        F.col("volatility").alias("sd"),
+        "current_price",
     )
     bands = agg.withColumn("upper_band", r4(F.col("middle_band") + k * F.col("sd"))).withColumn(
         "lower_band", r4(F.col("middle_band") - k * F.col("sd"))
@@ -36,6 +38,11 @@ def bollinger_bands(ticks: DataFrame, k: float = BAND_WIDTH_SD) -> DataFrame:
     ).select(*BAND_COLUMNS)
 
 
+def bollinger_bands(ticks: DataFrame, k: float = BAND_WIDTH_SD) -> DataFrame:
+    """Whole-history bands per symbol with the breakout signal of the latest price."""
+    return bands_from_stats(running_stats(ticks), k)
+
+
 def band_overlay(ticks: DataFrame, bands: DataFrame) -> DataFrame:
     """Every tick with its symbol's bands attached."""
     return ticks.join(bands.select("stock", "upper_band", "middle_band", "lower_band"), "stock").select(

@@ -1,14 +1,16 @@
 """Descriptive statistics per symbol: moments, extremes, percentiles, counts.
 
 Everything is one grouped aggregate per output, so each is a single shuffle of
-partial aggregates keyed by symbol. Exact percentiles use ``percentile_disc``,
-whose buffer is a map of distinct prices to counts: it merges map-side and
-grows with the number of distinct prices, not with the number of ticks.
+partial aggregates keyed by symbol. Exact percentiles count ticks per
+(symbol, price) first, so their ordered step works on distinct prices, whose
+number is bounded by the price range and tick size, not by the tick count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscope.functions.rounding import mean_r4, mean_r4_sql, r4, r4_sql
@@ -36,6 +38,27 @@ def _cv(std, mean):
     return F.when(mean > 0, r4(std / mean * 100.0)).otherwise(F.lit(0.0))
 
 
+def nearest_rank_percentiles(ticks: DataFrame, levels: tuple[float, ...] = PERCENTILE_LEVELS) -> DataFrame:
+    """Exact nearest-rank percentiles per symbol: for level q, the smallest
+    price v with at least q * n prices at most v.
+
+    Ticks are first counted per (symbol, price), a hash aggregate whose size
+    is bounded by distinct prices; a running count over each symbol's sorted
+    distinct prices then locates every level. The rank test is done in
+    integers (levels as exact fractions), so 0.95 * n never rounds the wrong
+    way.
+    """
+    counts = ticks.groupBy("stock", "price").agg(F.count(F.lit(1)).alias("c"))
+    upto = Window.partitionBy("stock").orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("cum", F.sum("c").over(upto)).withColumn("n", F.sum("c").over(Window.partitionBy("stock")))
+    picks = []
+    for q in levels:
+        num, den = Fraction(q).limit_denominator(10000).as_integer_ratio()
+        reached = F.col("cum") * den >= F.col("n") * num
+        picks.append(F.min(F.when(reached, F.col("price"))).alias(f"p{int(round(q * 100))}"))
+    return ranked.groupBy("stock").agg(*picks)
+
+
 def descriptive_stats(ticks: DataFrame) -> DataFrame:
     """Per-symbol count, mean, sample std, min, max, population skewness and
     excess kurtosis, nearest-rank p25/p50/p75/p95, CV and price range.
@@ -44,7 +67,6 @@ def descriptive_stats(ticks: DataFrame) -> DataFrame:
     the rounded values and rounded again.
     """
     n = F.count(F.lit(1))
-    pct = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY price)") for q in PERCENTILE_LEVELS]
     agg = ticks.groupBy("stock").agg(
         mean_r4("price").alias("mean"),
         _sample_std(n).alias("std"),
@@ -53,8 +75,7 @@ def descriptive_stats(ticks: DataFrame) -> DataFrame:
         n.alias("count"),
         F.skewness("price").alias("skewness"),
         F.kurtosis("price").alias("kurtosis"),
-        *[p.alias(f"p{int(q * 100)}") for p, q in zip(pct, PERCENTILE_LEVELS)],
-    )
+    ).join(nearest_rank_percentiles(ticks), "stock")
     rounded = agg.select(
         "stock",
         r4("mean").alias("mean"),
