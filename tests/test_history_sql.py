@@ -46,6 +46,7 @@ CASES = [
     (h.end_of_day_snapshot, h.END_OF_DAY_SNAPSHOT_SQL, ["day", "stock"]),
     (h.daily_trend, h.DAILY_TREND_SQL, ["day", "stock"]),
     (h.anomaly_replay, h.ANOMALY_REPLAY_SQL, ["seq"]),
+    (h.listed_correlation_daily, h.LISTED_CORRELATION_DAILY_SQL, ["stock_a", "stock_b"]),
 ]
 
 

@@ -11,6 +11,7 @@ name, used to test the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickscope.functions.validity import VALID_TICK_SQL
 from tickscope.operators import bands, correlation, dashboard, descriptive, forecast, ordering, quality, replay, running, trend
@@ -322,3 +323,24 @@ def daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def anomaly_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tick the live snapshot would have flagged as anomalous on arrival."""
     return replay.anomaly_replay(valid_ticks(spark, tables_dir))
+
+
+# --- correlation of listed instruments -------------------------------------
+
+DAY_SECONDS = 86400.0
+
+LISTED_TICKS_SQL = f"{VALID_TICK_LOG_SQL} AND stock IN (SELECT symbol FROM instruments)"
+LISTED_CORRELATION_DAILY_SQL = correlation.correlation_pairs_sql(LISTED_TICKS_SQL, DAY_SECONDS)
+
+
+def listed_correlation_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of daily mean prices between all listed instruments.
+
+    Case, spacing and junk variants of symbols are left out (they would never
+    tick in every bucket and would empty the section). Daily buckets keep the
+    section computed even for thinly traded listings, whose hours are often
+    empty.
+    """
+    listed = instruments(spark, tables_dir).select(F.col("symbol").alias("stock"))
+    ticks = valid_ticks(spark, tables_dir).join(listed, "stock", "left_semi")
+    return correlation.correlation_pairs(ticks, DAY_SECONDS)

@@ -16,8 +16,9 @@ BY_DAY_SCHEMA = "seq bigint, stock string, price double, timestamp double, day d
 
 
 def write_clean_ticks(ticks: DataFrame, output: str) -> None:
-    """Write the cleaned ticks (valid, each replayed copy removed)."""
-    quality.clean_ticks(ticks).write.mode("overwrite").parquet(output)
+    """Write the cleaned ticks (valid, each replayed copy removed) as a new
+    table at ``output``; an existing table there is an error, never replaced."""
+    quality.clean_ticks(ticks).write.parquet(output)
 
 
 def clean_ticks(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

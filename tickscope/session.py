@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "tickscope", shuffle_partitions: int | None = None) -> SparkSession:
     """Session with the settings these jobs assume: UTC, adaptive execution
-    with skew handling, and no web UI."""
+    with skew handling, RocksDB streaming state (state lives off the JVM
+    heap, so many symbols do not pressure executors), and no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -21,6 +22,10 @@ def build_session(master: str | None = None, app_name: str = "tickscope", shuffl
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
