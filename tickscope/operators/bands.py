@@ -21,21 +21,23 @@ BAND_WIDTH_SD = 2.0
 BAND_COLUMNS = ["stock", "upper_band", "lower_band", "middle_band", "band_width", "current_price", "signal"]
 
 
-def bands_from_stats(stats: DataFrame, k: float = BAND_WIDTH_SD) -> DataFrame:
-    """Bands from the rounded running statistics (mean, sample std, current
-    price), so a plan that also needs the live snapshot aggregates once."""
-    agg = stats.select(
-        "stock",
-        F.col("avg_price").alias("middle_band"),
-        F.col("volatility").alias("sd"),
-        "current_price",
-    )
-    bands = agg.withColumn("upper_band", r4(F.col("middle_band") + k * F.col("sd"))).withColumn(
-        "lower_band", r4(F.col("middle_band") - k * F.col("sd"))
+def add_bands(stats: DataFrame, k: float = BAND_WIDTH_SD) -> DataFrame:
+    """Add band columns to rows holding the rounded running statistics
+    (``avg_price``, ``volatility``, ``current_price``): the bands are a
+    projection of the same aggregate the live snapshot uses, so a plan that
+    needs both aggregates the ticks once."""
+    mid, sd = F.col("avg_price"), F.col("volatility")
+    return (
+        stats.withColumn("middle_band", mid)
+        .withColumn("upper_band", r4(mid + k * sd))
+        .withColumn("lower_band", r4(mid - k * sd))
+        .withColumn("band_width", r4(F.col("upper_band") - F.col("lower_band")))
+        .withColumn("signal", band_signal("current_price", "upper_band", "lower_band"))
     )
-    return bands.withColumn("band_width", r4(F.col("upper_band") - F.col("lower_band"))).withColumn(
-        "signal", band_signal("current_price", "upper_band", "lower_band")
-    ).select(*BAND_COLUMNS)
+
+
+def bands_from_stats(stats: DataFrame, k: float = BAND_WIDTH_SD) -> DataFrame:
+    return add_bands(stats, k).select(*BAND_COLUMNS)
 
 
 def bollinger_bands(ticks: DataFrame, k: float = BAND_WIDTH_SD) -> DataFrame:

@@ -19,12 +19,20 @@ OVERVIEW_COLUMNS = [
 MOVER_COLUMNS = ["rank", "stock", "momentum", "trend", "z_score", "signal", "predicted_next"]
 
 
-def overview(snapshot: DataFrame, bands: DataFrame, forecast: DataFrame, trend: DataFrame) -> DataFrame:
-    """One card per snapshot symbol with its bands, forecast and recent trend."""
+def overview(snapshot: DataFrame, bands: DataFrame | None, forecast: DataFrame, trend: DataFrame) -> DataFrame:
+    """One card per snapshot symbol with its bands, forecast and recent trend.
+
+    ``bands`` may be None when the snapshot rows already carry the band
+    columns (see ``bands.add_bands``), which saves a second aggregate.
+    """
+    cards = snapshot.select(
+        "stock", "current_price", "avg_price", "momentum", "trend", "z_score", "is_anomaly",
+        *(["signal", "upper_band", "lower_band"] if bands is None else []),
+    )
+    if bands is not None:
+        cards = cards.join(bands.select("stock", "signal", "upper_band", "lower_band"), "stock", "left")
     return (
-        snapshot.select("stock", "current_price", "avg_price", "momentum", "trend", "z_score", "is_anomaly")
-        .join(bands.select("stock", "signal", "upper_band", "lower_band"), "stock", "left")
-        .join(forecast.select("stock", "predicted_next", "model_status"), "stock", "left")
+        cards.join(forecast.select("stock", "predicted_next", "model_status"), "stock", "left")
         .join(trend.select("stock", "slope", F.col("trend").alias("slope_trend")), "stock", "left")
         .select(*OVERVIEW_COLUMNS)
     )
@@ -39,17 +47,19 @@ def kpis(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def alerts(snapshot: DataFrame, bands: DataFrame | None = None) -> DataFrame:
-    """One row per symbol and alert: session high or low, anomaly, and (when
-    bands are given) a band breakout."""
+def alerts(snapshot: DataFrame, bands: DataFrame | None = None, with_breakouts: bool | None = None) -> DataFrame:
+    """One row per symbol and alert: session high or low, anomaly, and a band
+    breakout when bands are given or the snapshot rows carry ``signal``."""
     cards = snapshot if bands is None else snapshot.join(bands.select("stock", "signal"), "stock", "left")
+    if with_breakouts is None:
+        with_breakouts = "signal" in cards.columns
     moved = F.col("max_price") > F.col("min_price")
     candidates = [
         F.when(moved & (F.col("current_price") == F.col("max_price")), F.lit("SESSION_HIGH")),
         F.when(moved & (F.col("current_price") == F.col("min_price")), F.lit("SESSION_LOW")),
         F.when(F.col("is_anomaly"), F.lit("ANOMALY")),
     ]
-    if bands is not None:
+    if with_breakouts:
         candidates.append(F.when(F.col("signal").isin("BREAKOUT_UP", "BREAKOUT_DOWN"), F.col("signal")))
     return cards.select(
         "stock", F.explode(F.array_compact(F.array(*candidates))).alias("alert_type"), F.col("current_price").alias("price")

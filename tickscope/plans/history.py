@@ -259,17 +259,15 @@ PREDICTION_PANEL_SQL = dashboard.prediction_panel_sql(BOLLINGER_BANDS_SQL, PRICE
 SECTOR_SUMMARY_SQL = dashboard.sector_summary_sql(LIVE_SNAPSHOT_SQL)
 
 
-def _snapshot_and_bands(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Live snapshot and bands from one shared per-symbol aggregate."""
-    stats = running.running_stats(ticks)
-    return running.add_signals(stats), bands.bands_from_stats(stats)
+def _snapshot_with_bands(ticks: DataFrame) -> DataFrame:
+    """Live snapshot rows that also carry the bands, from one aggregate."""
+    return bands.add_bands(running.live_snapshot(ticks))
 
 
 def dashboard_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One card per symbol: live snapshot with bands, forecast and trend."""
     ticks = valid_ticks(spark, tables_dir)
-    snapshot, symbol_bands = _snapshot_and_bands(ticks)
-    return dashboard.overview(snapshot, symbol_bands, forecast.price_forecast(ticks), trend.recent_trend(ticks))
+    return dashboard.overview(_snapshot_with_bands(ticks), None, forecast.price_forecast(ticks), trend.recent_trend(ticks))
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,7 +277,7 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alerts_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session highs and lows, anomalies and band breakouts."""
-    return dashboard.alerts(*_snapshot_and_bands(valid_ticks(spark, tables_dir)))
+    return dashboard.alerts(_snapshot_with_bands(valid_ticks(spark, tables_dir)))
 
 
 def top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
