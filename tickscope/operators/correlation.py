@@ -51,30 +51,51 @@ def _symbol_count(ticks: DataFrame):
     return ticks.select(F.count_distinct("stock")).scalar()
 
 
+def complete_from_prices(prices: DataFrame) -> DataFrame:
+    """Complete buckets from a ``bucket_prices`` table: the number of symbols
+    is a scalar subquery over that (already aggregated) table."""
+    k = _symbol_count(prices)
+    per_bucket = prices.groupBy("bucket").agg(F.count(F.lit(1)).alias("symbols"))
+    return per_bucket.where((F.col("symbols") == k) & (k >= MIN_SYMBOLS)).select("bucket", "symbols")
+
+
 def complete_buckets(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
     """Buckets in which every symbol of the input has a tick."""
-    t = restrict(ticks, symbols)
-    k = _symbol_count(t)
-    per_bucket = bucket_prices(t, width).groupBy("bucket").agg(F.count(F.lit(1)).alias("symbols"))
-    return per_bucket.where((F.col("symbols") == k) & (k >= MIN_SYMBOLS)).select("bucket", "symbols")
+    return complete_from_prices(bucket_prices(restrict(ticks, symbols), width))
 
 
 def complete_bucket_prices(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
-    t = restrict(ticks, symbols)
-    prices = bucket_prices(t, width)
-    return prices.join(complete_buckets(t, width), "bucket", "left_semi")
+    prices = bucket_prices(restrict(ticks, symbols), width)
+    return prices.join(complete_from_prices(prices), "bucket", "left_semi")
 
 
-def aligned_pairs(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
-    """Both bucket means side by side for every pair a < b and complete bucket."""
-    prices = complete_bucket_prices(ticks, width, symbols).select("bucket", "stock", "mean_price")
-    a = prices.select("bucket", F.col("stock").alias("stock_a"), F.col("mean_price").alias("price_a"))
-    b = prices.select("bucket", F.col("stock").alias("stock_b"), F.col("mean_price").alias("price_b"))
+def pairs_from_prices(prices: DataFrame) -> DataFrame:
+    """Aligned pairs from a ``bucket_prices`` table."""
+    kept = prices.join(complete_from_prices(prices), "bucket", "left_semi").select("bucket", "stock", "mean_price")
+    a = kept.select("bucket", F.col("stock").alias("stock_a"), F.col("mean_price").alias("price_a"))
+    b = kept.select("bucket", F.col("stock").alias("stock_b"), F.col("mean_price").alias("price_b"))
     return a.join(b, "bucket").where(F.col("stock_a") < F.col("stock_b")).select(
         "stock_a", "stock_b", "bucket", "price_a", "price_b"
     )
 
 
+def status_from_prices(prices: DataFrame) -> DataFrame:
+    """Exactly one status row from a ``bucket_prices`` table."""
+    k = _symbol_count(prices)
+    used = complete_from_prices(prices).agg(F.count(F.lit(1)).cast("bigint").alias("rows_used"))
+    status = (
+        F.when(k < MIN_SYMBOLS, F.lit("insufficient_symbols"))
+        .when(F.col("rows_used") < MIN_OVERLAP, F.lit("insufficient_overlap"))
+        .otherwise(F.lit("computed"))
+    )
+    return used.select(status.alias("status"), "rows_used")
+
+
+def aligned_pairs(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
+    """Both bucket means side by side for every pair a < b and complete bucket."""
+    return pairs_from_prices(bucket_prices(restrict(ticks, symbols), width))
+
+
 def pair_correlations(pairs: DataFrame, keys: tuple[str, ...] = (), min_overlap: int = MIN_OVERLAP) -> DataFrame:
     """Pearson r per pair from aligned prices, labelled; pairs with fewer than
     ``min_overlap`` complete buckets are left out."""
@@ -106,15 +127,7 @@ def correlation_pairs(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols:
 def correlation_status(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
     """Exactly one row: whether correlation could be computed and from how
     many complete buckets."""
-    t = restrict(ticks, symbols)
-    k = _symbol_count(t)
-    used = complete_buckets(t, width).agg(F.count(F.lit(1)).cast("bigint").alias("rows_used"))
-    status = (
-        F.when(F.lit(k) < MIN_SYMBOLS, F.lit("insufficient_symbols"))
-        .when(F.col("rows_used") < MIN_OVERLAP, F.lit("insufficient_overlap"))
-        .otherwise(F.lit("computed"))
-    )
-    return used.select(status.alias("status"), "rows_used")
+    return status_from_prices(bucket_prices(restrict(ticks, symbols), width))
 
 
 def aligned_price_matrix(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:

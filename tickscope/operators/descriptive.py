@@ -59,29 +59,27 @@ def nearest_rank_percentiles(ticks: DataFrame, levels: tuple[float, ...] = PERCE
     return ranked.groupBy("stock").agg(*picks)
 
 
-def descriptive_stats(ticks: DataFrame) -> DataFrame:
-    """Per-symbol count, mean, sample std, min, max, population skewness and
-    excess kurtosis, nearest-rank p25/p50/p75/p95, CV and price range.
-
-    Mean, std and extremes are rounded first; CV and range are computed from
-    the rounded values and rounded again.
-    """
+def symbol_moments(ticks: DataFrame) -> DataFrame:
+    """One aggregate per symbol shared by the descriptive, band and metadata
+    sections: count, rounded mean, sample std and extremes, raw population
+    skewness and excess kurtosis, and the rounded current price."""
     n = F.count(F.lit(1))
-    agg = ticks.groupBy("stock").agg(
-        mean_r4("price").alias("mean"),
-        _sample_std(n).alias("std"),
-        F.min("price").alias("min"),
-        F.max("price").alias("max"),
+    return ticks.groupBy("stock").agg(
         n.alias("count"),
+        mean_r4("price").alias("mean"),
+        r4(F.coalesce(_sample_std(n), F.lit(0.0))).alias("std"),
+        r4(F.min("price")).alias("min"),
+        r4(F.max("price")).alias("max"),
         F.skewness("price").alias("skewness"),
         F.kurtosis("price").alias("kurtosis"),
-    ).join(nearest_rank_percentiles(ticks), "stock")
-    rounded = agg.select(
-        "stock",
-        r4("mean").alias("mean"),
-        r4(F.coalesce("std", F.lit(0.0))).alias("std"),
-        r4("min").alias("min"),
-        r4("max").alias("max"),
+        r4(F.max_by("price", F.struct(*TICK_ORDER))).alias("current_price"),
+    )
+
+
+def descriptive_from_moments(moments: DataFrame, percentiles: DataFrame) -> DataFrame:
+    """The descriptive section from ``symbol_moments`` and ``nearest_rank_percentiles``."""
+    rounded = moments.join(percentiles, "stock").select(
+        "stock", "mean", "std", "min", "max",
         F.col("count").cast("bigint").alias("count"),
         r4(_zero_if_undefined(F.col("skewness"))).alias("skewness"),
         r4(_zero_if_undefined(F.col("kurtosis"))).alias("kurtosis"),
@@ -92,6 +90,24 @@ def descriptive_stats(ticks: DataFrame) -> DataFrame:
     ).select(*DESCRIPTIVE_COLUMNS)
 
 
+def descriptive_stats(ticks: DataFrame) -> DataFrame:
+    """Per-symbol count, mean, sample std, min, max, population skewness and
+    excess kurtosis, nearest-rank p25/p50/p75/p95, CV and price range.
+
+    Mean, std and extremes are rounded first; CV and range are computed from
+    the rounded values and rounded again.
+    """
+    return descriptive_from_moments(symbol_moments(ticks), nearest_rank_percentiles(ticks))
+
+
+def metadata_from_moments(moments: DataFrame) -> DataFrame:
+    """The report header from ``symbol_moments``: tick total and sorted symbols."""
+    return moments.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.sort_array(F.collect_list("stock")).alias("stocks"),
+    )
+
+
 def session_summary(ticks: DataFrame) -> DataFrame:
     """Tick count, price range and coefficient of variation per symbol; the
     same values as the matching descriptive columns, without the percentiles."""

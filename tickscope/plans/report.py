@@ -7,9 +7,9 @@ Parquet output plus a metadata row, all under a new run folder. A ``_COMPLETE``
 marker written last publishes the run: readers take the newest marked run, so
 a reader never sees a partial report and a failed run is simply ignored.
 
-Every section is a lazy aggregate over the archive with column pruning; the
-sections do not share a cache, because at archive scale one more columnar
-scan is cheaper than materialising the ticks.
+The raw ticks are never cached: at archive scale one more columnar scan is
+cheaper than materialising them. What the sections share is cached instead:
+the per-symbol aggregate and the bucket table, both small.
 """
 
 from __future__ import annotations
@@ -30,35 +30,48 @@ SECTIONS = ("descriptive", "forecast", "bands", "trend", "correlation", "correla
 METADATA_COLUMNS = ["status", "total_rows", "stocks", "correlation_status", "rows_used"]
 
 
-def sections(ticks: DataFrame) -> dict[str, DataFrame]:
-    """The report sections over valid ticks, as lazy DataFrames."""
-    return {
-        "descriptive": descriptive.descriptive_stats(ticks),
-        "forecast": forecast.price_forecast(ticks),
-        "bands": bands.bollinger_bands(ticks),
-        "trend": trend.recent_trend(ticks),
-        "correlation": correlation.correlation_pairs(ticks),
-        "correlation_status": correlation.correlation_status(ticks),
-    }
-
-
 def run_report(ticks: DataFrame, report_root: str) -> DataFrame:
     """Run one report over ``ticks`` into a new run folder under
-    ``report_root``; returns the one-row run summary."""
+    ``report_root``; returns the one-row run summary.
+
+    The descriptive, band and metadata sections come from one per-symbol
+    aggregate, and the correlation pairs and status from one bucket table;
+    both are small (bounded by symbols, and by symbols x buckets) and are
+    kept for the run, then released.
+    """
     spark = ticks.sparkSession
-    meta = descriptive.report_metadata(ticks).collect()[0]
-    status_row = correlation.correlation_status(ticks).collect()[0]
-    total = int(meta["total_rows"])
-    written = total >= MIN_REPORT_TICKS
-    stocks = list(meta["stocks"]) if written else []
-    if written:
-        run = f"{report_root}/run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        for name, df in sections(ticks).items():
-            df.write.parquet(f"{run}/{name}")
-        spark.createDataFrame(
-            [(time.time(), total, stocks)], "run_time double, total_rows bigint, stocks array<string>"
-        ).write.parquet(f"{run}/metadata")
-        touch(spark, f"{run}/{COMPLETE_MARKER}")
+    moments = descriptive.symbol_moments(ticks).persist()
+    prices = correlation.bucket_prices(ticks).persist()
+    try:
+        meta = descriptive.metadata_from_moments(moments).collect()[0]
+        status_row = correlation.status_from_prices(prices).collect()[0]
+        total = int(meta["total_rows"])
+        written = total >= MIN_REPORT_TICKS
+        stocks = list(meta["stocks"]) if written else []
+        if written:
+            run = f"{report_root}/run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+            band_input = moments.select(
+                "stock", F.col("mean").alias("avg_price"), F.col("std").alias("volatility"), "current_price"
+            )
+            sections = {
+                "descriptive": descriptive.descriptive_from_moments(moments, descriptive.nearest_rank_percentiles(ticks)),
+                "forecast": forecast.price_forecast(ticks),
+                "bands": bands.bands_from_stats(band_input),
+                "trend": trend.recent_trend(ticks),
+                "correlation": correlation.pair_correlations(correlation.pairs_from_prices(prices)).select(
+                    *correlation.PAIR_COLUMNS
+                ),
+                "correlation_status": correlation.status_from_prices(prices),
+            }
+            for name, df in sections.items():
+                df.write.parquet(f"{run}/{name}")
+            spark.createDataFrame(
+                [(time.time(), total, stocks)], "run_time double, total_rows bigint, stocks array<string>"
+            ).write.parquet(f"{run}/metadata")
+            touch(spark, f"{run}/{COMPLETE_MARKER}")
+    finally:
+        moments.unpersist()
+        prices.unpersist()
     return spark.createDataFrame(
         [("written" if written else "skipped", total, stocks, status_row["status"], int(status_row["rows_used"]))],
         "status string, total_rows bigint, stocks array<string>, correlation_status string, rows_used bigint",
