@@ -53,15 +53,19 @@ def run_report(ticks: DataFrame, report_root: str) -> DataFrame:
             band_input = moments.select(
                 "stock", F.col("mean").alias("avg_price"), F.col("std").alias("volatility"), "current_price"
             )
+            pairs = correlation.pair_correlations(correlation.pairs_from_prices(prices)).select(*correlation.PAIR_COLUMNS)
+            if status_row["status"] != "computed":
+                # No complete overlap: the section is empty, so skip the pair join.
+                pairs = pairs.limit(0)
             sections = {
                 "descriptive": descriptive.descriptive_from_moments(moments, descriptive.nearest_rank_percentiles(ticks)),
                 "forecast": forecast.price_forecast(ticks),
                 "bands": bands.bands_from_stats(band_input),
                 "trend": trend.recent_trend(ticks),
-                "correlation": correlation.pair_correlations(correlation.pairs_from_prices(prices)).select(
-                    *correlation.PAIR_COLUMNS
+                "correlation": pairs,
+                "correlation_status": spark.createDataFrame(
+                    [(status_row["status"], int(status_row["rows_used"]))], "status string, rows_used bigint"
                 ),
-                "correlation_status": correlation.status_from_prices(prices),
             }
             for name, df in sections.items():
                 df.write.parquet(f"{run}/{name}")
