@@ -134,3 +134,15 @@ def test_late_tick_and_restart(spark):
     snap = outputs.latest(spark, f"{root}/feeds", live.SNAPSHOT).collect()[0]
     assert (snap["total_ticks"], snap["avg_price"], snap["volatility"], snap["current_price"]) == (4, 103.0, 2.582, 106.0)
     assert spark.read.parquet(f"{root}/archive").count() == 4
+
+
+def test_csv_archive_round_trip(spark):
+    from tickscope.sources.tables import read_tick_archive
+
+    d = tables_dir("sf0.001")
+    records = message_jobs.tick_messages(spark, d)
+    root = tempfile.mkdtemp(prefix="csv-archive-")
+    live.run_available(live.record_stream(spark, d), root, archive_format="csv")
+    got = read_tick_archive(spark, f"{root}/archive", "csv").drop("seq").toPandas()
+    expected = live.archive_rows(records).toPandas()
+    assert_same(got, expected, ["stock", "timestamp", "price"])

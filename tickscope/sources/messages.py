@@ -142,7 +142,6 @@ def publish_to_topic(messages: DataFrame, servers: str, topic: str) -> None:
 
 __all__ = [
     "decode",
-    "decoded_fields",
     "encode",
     "invalid_reason",
     "publish_to_folder",
