@@ -5,7 +5,8 @@ A plain ``row_number`` over ``partitionBy(stock)`` sorts every tick of a
 symbol in one task, so one hot symbol would bound the whole job. The tick
 index is therefore computed in two levels: ticks are ranked within
 (symbol, time chunk), and each chunk's offset is the running total of the
-tick counts of the symbol's earlier chunks, a table with one row per chunk.
+tick counts of the symbol's earlier chunks, a table with one row per chunk
+that adaptive execution broadcasts when it is small and shuffles otherwise.
 Chunks are cut by tick time, so identical copies and equal timestamps never
 straddle a boundary.
 
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from tickscope.functions.validity import TICK_ORDER
 
 # Width in seconds of the time chunks that bound the per-task sort of the
-# tick index; one chunk of one symbol is the unit a single task sorts.
-CHUNK_SECONDS = 3600.0
+# tick index; one chunk of one symbol is the unit a single task sorts. A
+# minute keeps even a symbol with 10^5 ticks per second near 10^7 rows per
+# task, while the table of chunk offsets stays at symbols x minutes.
+CHUNK_SECONDS = 60.0
 RECENT_TICKS = 20
 
 
