@@ -178,3 +178,25 @@ def test_csv_edge_lines(spark):
         kind, detail = py_parse_line(t)
         assert got[i + 1][0] == kind, (t, got[i + 1], kind)
     assert got[2][2] == "AB,C" and got[3][2] == " XYZ "
+
+
+def test_csv_descriptive_stats_match_python_parse(spark):
+    import duckdb
+    import pandas as pd
+    from conftest import assert_same
+
+    from tickscope.operators import descriptive
+
+    d = tables_dir("odd")
+    lines = csv_files.history_csv(spark, d).toPandas()
+    good = []
+    for line in lines["line"]:
+        kind, detail = py_parse_line(line)
+        if kind == "good":
+            good.append(detail)
+    frame = pd.DataFrame(good, columns=["stock", "price", "timestamp"])
+    con = duckdb.connect()
+    con.register("good_lines", frame)
+    expected = con.execute(descriptive.descriptive_stats_sql("SELECT 0 AS seq, stock, price, timestamp FROM good_lines")).df()
+    got = csv_files.csv_descriptive_stats(spark, d).toPandas()
+    assert_same(got, expected, ["stock"])

@@ -59,11 +59,13 @@ def nearest_rank_percentiles(ticks: DataFrame, levels: tuple[float, ...] = PERCE
     return ranked.groupBy("stock").agg(*picks)
 
 
-def symbol_moments(ticks: DataFrame) -> DataFrame:
+def symbol_moments(ticks: DataFrame, with_current: bool = True) -> DataFrame:
     """One aggregate per symbol shared by the descriptive, band and metadata
     sections: count, rounded mean, sample std and extremes, raw population
-    skewness and excess kurtosis, and the rounded current price."""
+    skewness and excess kurtosis, and (``with_current``) the rounded current
+    price, which needs the tick order columns."""
     n = F.count(F.lit(1))
+    current = [r4(F.max_by("price", F.struct(*TICK_ORDER))).alias("current_price")] if with_current else []
     return ticks.groupBy("stock").agg(
         n.alias("count"),
         mean_r4("price").alias("mean"),
@@ -72,7 +74,7 @@ def symbol_moments(ticks: DataFrame) -> DataFrame:
         r4(F.max("price")).alias("max"),
         F.skewness("price").alias("skewness"),
         F.kurtosis("price").alias("kurtosis"),
-        r4(F.max_by("price", F.struct(*TICK_ORDER))).alias("current_price"),
+        *current,
     )
 
 
@@ -97,7 +99,7 @@ def descriptive_stats(ticks: DataFrame) -> DataFrame:
     Mean, std and extremes are rounded first; CV and range are computed from
     the rounded values and rounded again.
     """
-    return descriptive_from_moments(symbol_moments(ticks), nearest_rank_percentiles(ticks))
+    return descriptive_from_moments(symbol_moments(ticks, with_current=False), nearest_rank_percentiles(ticks))
 
 
 def metadata_from_moments(moments: DataFrame) -> DataFrame:
