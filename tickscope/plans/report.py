@@ -9,13 +9,16 @@ a reader never sees a partial report and a failed run is simply ignored.
 
 The raw ticks are never cached: at archive scale one more columnar scan is
 cheaper than materialising them. What the sections share is cached instead:
-the per-symbol aggregate and the bucket table, both small.
+the per-symbol aggregate and the bucket table, both small. The section jobs
+are independent and are submitted together, so their stages share the
+cluster instead of queueing behind each other.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,8 @@ from tickscope.sources.tables import valid_ticks
 from tickscope.streaming import live, outputs
 
 MIN_REPORT_TICKS = 5
+# Threads that submit independent section jobs concurrently.
+POOL = ThreadPoolExecutor(max_workers=8, thread_name_prefix="report-section")
 SECTIONS = ("descriptive", "forecast", "bands", "trend", "correlation", "correlation_status", "metadata")
 METADATA_COLUMNS = ["status", "total_rows", "stocks", "correlation_status", "rows_used"]
 
@@ -43,8 +48,9 @@ def run_report(ticks: DataFrame, report_root: str) -> DataFrame:
     moments = descriptive.symbol_moments(ticks).persist()
     prices = correlation.bucket_prices(ticks).persist()
     try:
-        meta = descriptive.metadata_from_moments(moments).collect()[0]
+        meta_job = POOL.submit(lambda: descriptive.metadata_from_moments(moments).collect()[0])
         status_row = correlation.status_from_prices(prices).collect()[0]
+        meta = meta_job.result()
         total = int(meta["total_rows"])
         written = total >= MIN_REPORT_TICKS
         stocks = list(meta["stocks"]) if written else []
@@ -67,8 +73,11 @@ def run_report(ticks: DataFrame, report_root: str) -> DataFrame:
                     [(status_row["status"], int(status_row["rows_used"]))], "status string, rows_used bigint"
                 ),
             }
-            for name, df in sections.items():
-                df.write.parquet(f"{run}/{name}")
+            # The sections are independent jobs; submitting them together lets
+            # the scheduler run their stages side by side.
+            writes = [POOL.submit(df.write.parquet, f"{run}/{name}") for name, df in sections.items()]
+            for w in writes:
+                w.result()
             spark.createDataFrame(
                 [(time.time(), total, stocks)], "run_time double, total_rows bigint, stocks array<string>"
             ).write.parquet(f"{run}/metadata")
