@@ -1,5 +1,6 @@
 """Stream-record decoding and CSV line parsing against plain-Python
-reference decoders, over the odd tables and hand-made edge cases."""
+decoders written directly from the rules, over the odd tables and hand-made
+edge cases."""
 
 from __future__ import annotations
 
@@ -57,6 +58,7 @@ def same(a, b):
     return a == b
 
 
+# Made-up record values covering well-formed, malformed and borderline JSON.
 EDGE_VALUES = [
     b'{"stock":"A","price":1,"timestamp":2}',
     b'{"stock":7,"price":1,"timestamp":2,"extra":0}',

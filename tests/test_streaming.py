@@ -104,7 +104,7 @@ def test_side_outputs_module_exports():
 
 
 def _record_file(spark, folder, name, rows):
-    """One Parquet file of stream records built from (offset, timestamp, price)."""
+    """One Parquet file of made-up stream records built from (offset, timestamp, price)."""
     import json as _json
 
     data = [

@@ -1,7 +1,7 @@
 """Ridge-penalised linear forecast of price on tick index, per symbol.
 
-The reference model is MLlib's ``LinearRegression`` with ``regParam=0.01``
-and standardization on, fitted on (tick index -> price). With one feature it
+The model is MLlib's ``LinearRegression`` with ``regParam=0.01`` and
+standardization on, fitted on (tick index -> price). With one feature it
 has a closed form in population moments, so all symbols fit in one grouped
 aggregate instead of one MLlib job per symbol::
 
