@@ -202,3 +202,10 @@ def test_csv_descriptive_stats_match_python_parse(spark):
     expected = con.execute(descriptive.descriptive_stats_sql("SELECT 0 AS seq, stock, price, timestamp FROM good_lines")).df()
     got = csv_files.csv_descriptive_stats(spark, d).toPandas()
     assert_same(got, expected, ["stock"])
+
+
+def test_message_replays_match_sql(spark):
+    from conftest import assert_matches_sql
+
+    d = tables_dir("odd")
+    assert_matches_sql(message_jobs.message_replays(spark, d), d, message_jobs.MESSAGE_REPLAYS_SQL, ["first_partition", "first_offset"])

@@ -88,3 +88,15 @@ def test_stats_upsert_equals_full_recompute(spark):
     got = table.stats().toPandas()
     expected = running.running_stats(valid_ticks(spark, d)).toPandas()
     assert_same(got, expected, ["stock"])
+
+
+def test_batch_report_matches_sql(spark):
+    d = tables_dir("odd")
+    got = report.batch_report(spark, d, tempfile.mkdtemp(prefix="report-odd-"))
+    assert_matches_sql(got, d, history.BATCH_REPORT_SQL, [])
+
+
+def test_archive_by_day_matches_sql(spark):
+    d = tables_dir("odd")
+    got = tables_out.archive_by_day(spark, d, f"{tempfile.mkdtemp(prefix='byday-odd-')}/t")
+    assert_matches_sql(got, d, tables_out.ARCHIVE_BY_DAY_SQL, ["seq", "stock", "price", "timestamp"])

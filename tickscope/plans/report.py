@@ -169,3 +169,16 @@ def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = live.run_available(live.record_stream(spark, tables_dir), f"{root}/live")
     run_report(valid_ticks(spark, tables_dir), f"{root}/report")
     return read_back(spark, job.root, f"{root}/report")
+
+
+def batch_report_sql(ticks_sql: str) -> str:
+    """SQL twin of the run summary a report returns."""
+    return f"""
+WITH m AS ({descriptive.report_metadata_sql(ticks_sql)}),
+c AS ({correlation.correlation_status_sql(ticks_sql)})
+SELECT CASE WHEN m.total_rows >= {MIN_REPORT_TICKS} THEN 'written' ELSE 'skipped' END AS status,
+       m.total_rows,
+       CASE WHEN m.total_rows >= {MIN_REPORT_TICKS} THEN m.stocks ELSE []::VARCHAR[] END AS stocks,
+       c.status AS correlation_status, c.rows_used
+FROM m, c
+"""

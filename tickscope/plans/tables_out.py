@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickscope.operators import quality
 from tickscope.operators.descriptive import utc_day
 from tickscope.session import run_folder
+from tickscope.functions.validity import VALID_TICK_SQL
 from tickscope.sources.tables import valid_ticks
 
 CLEAN_SCHEMA = "seq bigint, stock string, price double, timestamp double"
@@ -58,3 +59,9 @@ def read_days(spark: SparkSession, folder: str, first: str, last: str) -> DataFr
     """Ticks of a day range from the day-partitioned archive; the day filter
     prunes whole folders."""
     return spark.read.schema(BY_DAY_SCHEMA).parquet(folder).where(F.col("day").between(first, last))
+
+
+ARCHIVE_BY_DAY_SQL = f"""
+SELECT seq, stock, price, timestamp, DATE '1970-01-01' + CAST(floor(timestamp / 86400.0) AS INTEGER) AS day
+FROM tick_log WHERE {VALID_TICK_SQL}
+"""
