@@ -86,7 +86,7 @@ EDGE_VALUES = [
 
 
 def edge_records(spark):
-    rows = [(0, i, None, v) for i, v in enumerate(EDGE_VALUES)]
+    rows = [(0, i, None, v) for i, v in enumerate(EDGE_VALUES)] + [(0, len(EDGE_VALUES), None, None)]
     return spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, value binary")
 
 

@@ -66,7 +66,7 @@ def _is_json_object(text: Column) -> Column:
     lenient_object = variant.isNull() & F.ltrim(text).startswith("{") & (
         F.col("stock").isNotNull() | F.col("price").isNotNull() | F.col("timestamp").isNotNull()
     )
-    return F.is_valid_utf8(text) & F.coalesce(strict_object | lenient_object, F.lit(False))
+    return F.coalesce(F.is_valid_utf8(text) & F.coalesce(strict_object | lenient_object, F.lit(False)), F.lit(False))
 
 
 def invalid_reason(text: Column) -> Column:
