@@ -176,3 +176,14 @@ def test_correlation_variants(spark, corr_ticks):
     )
     rows = correlation.correlation_pairs(corr_ticks.unionByName(flat)).where("stock_b = 'F'").collect()
     assert len(rows) == 5 and all(r["correlation"] is None and r["strength"] is None for r in rows)
+
+
+def test_constant_series_across_chunks(spark):
+    # made-up constant series spread over several minutes, price not exact in binary
+    rows = [(i, "K", 61.65, 1700000000.0 + 37.0 * i) for i in range(40)]
+    ticks = spark.createDataFrame(rows, "seq bigint, stock string, price double, timestamp double")
+    f = forecast.price_forecast(ticks).collect()[0]
+    assert f["model_status"] == "trained" and f["r2"] is None and f["rmse"] == 0
+    assert list(f["predictions"]) == [61.65] * 5
+    fit = forecast.ridge_fit(ticks).collect()[0]
+    assert fit["slope"] == 0 and fit["intercept"] == 61.65

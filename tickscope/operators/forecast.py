@@ -17,10 +17,11 @@ unrounded coefficients, then rounded. Symbols with fewer than 10 ticks get an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscope.functions.rounding import r4, r4_sql
+from tickscope.functions.validity import TICK_ORDER
 from tickscope.operators.ordering import CHUNK_SECONDS, with_tick_index
 
 RIDGE_LAMBDA = 0.01
@@ -45,6 +46,62 @@ def ridge_moments(indexed: DataFrame, x: str = "tick_index") -> DataFrame:
     )
 
 
+def chunked_ridge_moments(ticks: DataFrame, chunk_seconds: float = CHUNK_SECONDS) -> DataFrame:
+    """The same per-symbol moments without materialising a global tick index.
+
+    Ticks are ranked within (symbol, time chunk); each chunk contributes its
+    count, mean price, and co-moment of local rank and price (shift-invariant,
+    so equal to the co-moment of the global index). Chunk offsets come from a
+    running count over the symbol's chunks, and chunks are merged with the
+    parallel (co)variance formula, which only adds products of deviations
+    from the global means, so nothing cancels catastrophically. The index
+    0..n-1 has exact mean (n-1)/2 and variance (n^2-1)/12.
+    """
+    chunked = ticks.withColumn("_chunk", F.floor(F.col("timestamp") / chunk_seconds))
+    local = chunked.withColumn(
+        "_r", (F.row_number().over(Window.partitionBy("stock", "_chunk").orderBy(*TICK_ORDER)) - 1).cast("double")
+    )
+    chunks = local.groupBy("stock", "_chunk").agg(
+        F.count(F.lit(1)).alias("nc"),
+        F.avg("price").alias("yc"),
+        (F.covar_pop("_r", "price") * F.count(F.lit(1))).alias("cc"),
+        (F.var_pop("price") * F.count(F.lit(1))).alias("mc"),
+    )
+    before = Window.partitionBy("stock").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("stock")
+    placed = (
+        chunks.withColumn("offset", F.coalesce(F.sum("nc").over(before), F.lit(0)))
+        .withColumn("n", F.sum("nc").over(whole))
+        .withColumn(
+            # A constant series keeps its exact price as mean, so its variance
+            # and co-moment stay exactly zero.
+            "my",
+            F.when(F.min("yc").over(whole) == F.max("yc").over(whole), F.max("yc").over(whole)).otherwise(
+                F.sum(F.col("nc") * F.col("yc")).over(whole) / F.col("n")
+            ),
+        )
+    )
+    xc = F.col("offset") + (F.col("nc") - 1) / 2.0
+    mx = (F.col("n") - 1) / 2.0
+    dy = F.col("yc") - F.col("my")
+    merged = placed.groupBy("stock").agg(
+        F.first("n").alias("n"),
+        F.first("my").alias("my"),
+        F.sum(F.col("cc") + F.col("nc") * (xc - mx) * dy).alias("c"),
+        F.sum(F.col("mc") + F.col("nc") * dy * dy).alias("m"),
+    )
+    n = F.col("n").cast("double")
+    return merged.select(
+        "stock",
+        F.col("n").cast("bigint").alias("n"),
+        ((n - 1) / 2.0).alias("mx"),
+        "my",
+        (F.col("c") / n).alias("cxy"),
+        ((n * n - 1) / 12.0).alias("vx"),
+        F.greatest(F.lit(0.0), F.col("m") / n).alias("vy"),
+    )
+
+
 def ridge_from_moments(moments: DataFrame, lam: float = RIDGE_LAMBDA) -> DataFrame:
     """Unrounded slope and intercept, rounded r2 and rmse, from the moments."""
     sd_y = F.sqrt("vy")
@@ -65,7 +122,7 @@ def ridge_from_moments(moments: DataFrame, lam: float = RIDGE_LAMBDA) -> DataFra
 def ridge_fit(ticks: DataFrame, lam: float = RIDGE_LAMBDA, min_ticks: int = MIN_FORECAST_TICKS,
               chunk_seconds: float = CHUNK_SECONDS) -> DataFrame:
     """Coefficients and in-sample fit quality for every symbol with enough ticks."""
-    fit = ridge_from_moments(ridge_moments(with_tick_index(ticks, chunk_seconds)), lam)
+    fit = ridge_from_moments(chunked_ridge_moments(ticks, chunk_seconds), lam)
     return fit.where(F.col("n") >= min_ticks).select(
         "stock", "slope", "intercept", "r2", "rmse", F.col("n").cast("bigint").alias("data_points")
     )
@@ -74,7 +131,7 @@ def ridge_fit(ticks: DataFrame, lam: float = RIDGE_LAMBDA, min_ticks: int = MIN_
 def price_forecast(ticks: DataFrame, lam: float = RIDGE_LAMBDA, min_ticks: int = MIN_FORECAST_TICKS,
                    steps: int = FORECAST_STEPS, chunk_seconds: float = CHUNK_SECONDS) -> DataFrame:
     """Next ``steps`` prices per symbol with fit quality and a model status."""
-    fit = ridge_from_moments(ridge_moments(with_tick_index(ticks, chunk_seconds)), lam)
+    fit = ridge_from_moments(chunked_ridge_moments(ticks, chunk_seconds), lam)
     trained = F.col("n") >= min_ticks
     preds = F.transform(
         F.sequence(F.lit(1), F.lit(steps)),
