@@ -100,3 +100,26 @@ def test_archive_by_day_matches_sql(spark):
     d = tables_dir("odd")
     got = tables_out.archive_by_day(spark, d, f"{tempfile.mkdtemp(prefix='byday-odd-')}/t")
     assert_matches_sql(got, d, tables_out.ARCHIVE_BY_DAY_SQL, ["seq", "stock", "price", "timestamp"])
+
+
+def _jobs_for(spark, ticks):
+    sc = spark.sparkContext
+    group = f"report-{id(ticks)}"
+    sc.setJobGroup(group, "report job count")
+    try:
+        report.run_report(ticks, tempfile.mkdtemp(prefix="report-jobs-"))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_report_job_count_does_not_grow_with_symbols(spark):
+    def ticks_for(symbols):
+        # made-up random-walk-free series: symbol i ticks every second with price 10 + i + j/100
+        rows = [(j * symbols + i, f"S{i:03d}", 10.0 + i + j / 100, 1700000000.0 + j)
+                for i in range(symbols) for j in range(30)]
+        return spark.createDataFrame(rows, "seq bigint, stock string, price double, timestamp double")
+
+    few = _jobs_for(spark, ticks_for(3))
+    many = _jobs_for(spark, ticks_for(60))
+    assert few == many, (few, many)
