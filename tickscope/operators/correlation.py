@@ -8,13 +8,14 @@ shrinks the sample for all. The section is ``computed`` with at least 2
 symbols and 5 complete buckets, else ``insufficient_symbols`` or
 ``insufficient_overlap``.
 
-Work is a grouped aggregate per (bucket, symbol), a count per bucket, and a
-self-join of the complete buckets' means on the bucket key. Only complete
-buckets enter the join, each holding exactly one row per symbol, so the join
-is uniform across keys and produces the aligned pairs the correlation reads.
-Pearson's r comes from ``covar_pop`` and ``stddev_pop``, whose merge is
-numerically stable; a constant series has a standard deviation of exactly 0
-and gives a null coefficient instead of an error.
+Work is a grouped aggregate per (bucket, symbol) and a count per bucket. The
+correlation itself never lists pairs per bucket: each complete bucket becomes
+one row of symbol deviations, each task reduces its rows to pair sums with a
+single matrix product, and Spark adds those sums by pair. Deviations are
+taken from each symbol's first complete bucket, which keeps the sums well
+conditioned and makes a constant series exactly zero-variance, so it gets a
+null coefficient instead of an error. ``aligned_pairs`` still produces the
+side-by-side rows when that table itself is wanted.
 """
 
 from __future__ import annotations
@@ -96,32 +97,87 @@ def aligned_pairs(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iter
     return pairs_from_prices(bucket_prices(restrict(ticks, symbols), width))
 
 
-def pair_correlations(pairs: DataFrame, keys: tuple[str, ...] = (), min_overlap: int = MIN_OVERLAP) -> DataFrame:
-    """Pearson r per pair from aligned prices, labelled; pairs with fewer than
-    ``min_overlap`` complete buckets are left out."""
-    group = [*keys, "stock_a", "stock_b"]
-    agg = pairs.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("rows_used"),
-        F.try_divide(
-            F.covar_pop("price_a", "price_b"), F.stddev_pop("price_a") * F.stddev_pop("price_b")
-        ).alias("r"),
+PAIR_SUMS_SCHEMA = "stock_a string, stock_b string, n bigint, sa double, sb double, sab double, saa double, sbb double"
+
+
+def pair_correlations_from_prices(prices: DataFrame, keys: tuple[str, ...] = (), min_overlap: int = MIN_OVERLAP) -> DataFrame:
+    """Labelled Pearson r per symbol pair from bucket means of complete buckets
+    (columns ``keys``, bucket, stock, mean_price), without materialising pairs
+    per bucket.
+
+    Each symbol's bucket means are taken as deviations from its first complete
+    bucket (an anchor), so sums stay well conditioned and a constant series has
+    exactly zero variance. Buckets become one row each (symbols in binary
+    order, every complete bucket of a group holds the same symbols); each task
+    turns its rows into pair sums with one matrix product, emitting one row per
+    pair per task instead of per bucket; Spark then adds the partial sums by
+    pair. Work stays quadratic in symbols, as pairwise correlation is, but
+    linear in buckets.
+    """
+    group = list(keys)
+
+    # Defined here so Spark ships it to the Python workers by value, with no
+    # need to install this package on the executors.
+    def _pair_sums(batches):
+        """Per input batch of complete buckets (one row per bucket: the symbols in
+        binary order and their deviations from each symbol's anchor), the pair
+        sums over those buckets: count, sums, cross products and squares."""
+        import numpy as np
+        import pandas as pd
+
+        for batch in batches:
+            for _, rows in batch.groupby(batch["group_key"].map(tuple), sort=False):
+                symbols = list(rows["symbols"].iloc[0])
+                if len(symbols) < 2:
+                    continue
+                devs = np.vstack(rows["devs"].to_numpy())
+                gram = devs.T @ devs
+                sums = devs.sum(axis=0)
+                a, b = np.triu_indices(len(symbols), k=1)
+                names = np.array(symbols, dtype=object)
+                yield pd.DataFrame({
+                    "group_key": [list(rows["group_key"].iloc[0])] * len(a),
+                    "stock_a": names[a], "stock_b": names[b], "n": len(devs),
+                    "sa": sums[a], "sb": sums[b], "sab": gram[a, b], "saa": gram[a, a], "sbb": gram[b, b],
+                })
+
+    anchors = prices.groupBy(*group, "stock").agg(F.min_by("mean_price", "bucket").alias("_anchor"))
+    wide = (
+        prices.join(anchors, [*group, "stock"])
+        .withColumn("_dev", F.col("mean_price") - F.col("_anchor"))
+        .groupBy(*group, "bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("stock", "_dev"))).alias("_cells"))
+        .select(
+            F.array(*[F.col(k).cast("string") for k in group]).alias("group_key"),
+            F.transform("_cells", lambda c: c["stock"]).alias("symbols"),
+            F.transform("_cells", lambda c: c["_dev"]).alias("devs"),
+        )
     )
-    return agg.where(F.col("rows_used") >= min_overlap).select(
-        *keys,
+    partial = wide.mapInPandas(_pair_sums, f"group_key array<string>, {PAIR_SUMS_SCHEMA}")
+    totals = partial.groupBy("group_key", "stock_a", "stock_b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "sab", "saa", "sbb")]
+    )
+    n = F.col("n").cast("double")
+    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
+    var_a = n * F.col("saa") - F.col("sa") * F.col("sa")
+    var_b = n * F.col("sbb") - F.col("sb") * F.col("sb")
+    r = F.when((var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
+    return totals.where(F.col("n") >= min_overlap).select(
+        *[F.col("group_key")[i].alias(k) for i, k in enumerate(group)],
         F.concat_ws(PAIR_SEPARATOR, "stock_a", "stock_b").alias("pair"),
         "stock_a",
         "stock_b",
-        r4("r").alias("correlation"),
-        correlation_strength("r").alias("strength"),
-        correlation_direction("r").alias("direction"),
-        "rows_used",
+        r4(r).alias("correlation"),
+        correlation_strength(r).alias("strength"),
+        correlation_direction(r).alias("direction"),
+        F.col("n").cast("bigint").alias("rows_used"),
     )
 
 
 def correlation_pairs(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
     """The report's correlation section: one labelled row per pair, present
     only when the section is computed."""
-    return pair_correlations(aligned_pairs(ticks, width, symbols)).select(*PAIR_COLUMNS)
+    return pair_correlations_from_prices(complete_bucket_prices(ticks, width, symbols)).select(*PAIR_COLUMNS)
 
 
 def correlation_status(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
@@ -144,15 +200,12 @@ def sector_correlation(ticks: DataFrame, instruments: DataFrame, width: float =
     t = ticks.join(listed, "stock")
     bucket = (F.col("timestamp") / F.lit(float(width))).cast("bigint")
     prices = t.groupBy("sector", bucket.alias("bucket"), "stock").agg(F.avg("price").alias("mean_price"))
-    k = t.groupBy("sector").agg(F.count_distinct("stock").alias("k"))
+    k = prices.groupBy("sector").agg(F.count_distinct("stock").alias("k"))
     per_bucket = prices.groupBy("sector", "bucket").agg(F.count(F.lit(1)).alias("n"))
     complete = per_bucket.join(k, "sector").where((F.col("n") == F.col("k")) & (F.col("k") >= MIN_SYMBOLS))
     kept = prices.join(complete.select("sector", "bucket"), ["sector", "bucket"], "left_semi")
-    a = kept.select("sector", "bucket", F.col("stock").alias("stock_a"), F.col("mean_price").alias("price_a"))
-    b = kept.select("sector", "bucket", F.col("stock").alias("stock_b"), F.col("mean_price").alias("price_b"))
-    pairs = a.join(b, ["sector", "bucket"]).where(F.col("stock_a") < F.col("stock_b"))
-    return pair_correlations(pairs, keys=("sector",)).select(
-        "sector", "stock_a", "stock_b", "correlation", "strength", "direction", F.col("rows_used").cast("bigint")
+    return pair_correlations_from_prices(kept, keys=("sector",)).select(
+        "sector", "stock_a", "stock_b", "correlation", "strength", "direction", "rows_used"
     )
 
 

@@ -59,7 +59,8 @@ def run_report(ticks: DataFrame, report_root: str) -> DataFrame:
             band_input = moments.select(
                 "stock", F.col("mean").alias("avg_price"), F.col("std").alias("volatility"), "current_price"
             )
-            pairs = correlation.pair_correlations(correlation.pairs_from_prices(prices)).select(*correlation.PAIR_COLUMNS)
+            complete = prices.join(correlation.complete_from_prices(prices), "bucket", "left_semi")
+            pairs = correlation.pair_correlations_from_prices(complete).select(*correlation.PAIR_COLUMNS)
             if status_row["status"] != "computed":
                 # No complete overlap: the section is empty, so skip the pair join.
                 pairs = pairs.limit(0)
