@@ -42,53 +42,55 @@ def run_report(ticks: DataFrame, report_root: str) -> DataFrame:
     The descriptive, band and metadata sections come from one per-symbol
     aggregate, and the correlation pairs and status from one bucket table;
     both are small (bounded by symbols, and by symbols x buckets) and are
-    kept for the run, then released.
+    kept for the run, then released. Only scalars reach the driver (the tick
+    total for the gate and the correlation status); the symbol list goes from
+    the aggregate straight to the metadata output.
     """
     spark = ticks.sparkSession
     moments = descriptive.symbol_moments(ticks).persist()
     prices = correlation.bucket_prices(ticks).persist()
+    meta = descriptive.metadata_from_moments(moments)
     try:
-        meta_job = POOL.submit(lambda: descriptive.metadata_from_moments(moments).collect()[0])
-        status_row = correlation.status_from_prices(prices).collect()[0]
-        meta = meta_job.result()
-        total = int(meta["total_rows"])
+        total_job = POOL.submit(lambda: int(meta.select("total_rows").first()[0]))
+        status_row = correlation.status_from_prices(prices).first()
+        total = total_job.result()
         written = total >= MIN_REPORT_TICKS
-        stocks = list(meta["stocks"]) if written else []
-        if written:
-            run = f"{report_root}/run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-            band_input = moments.select(
-                "stock", F.col("mean").alias("avg_price"), F.col("std").alias("volatility"), "current_price"
+        status = F.lit(status_row["status"]).alias("correlation_status")
+        rows_used = F.lit(int(status_row["rows_used"])).cast("bigint").alias("rows_used")
+        if not written:
+            return spark.createDataFrame(
+                [("skipped", total, [], status_row["status"], int(status_row["rows_used"]))],
+                "status string, total_rows bigint, stocks array<string>, correlation_status string, rows_used bigint",
             )
-            complete = prices.join(correlation.complete_from_prices(prices), "bucket", "left_semi")
-            pairs = correlation.pair_correlations_from_prices(complete).select(*correlation.PAIR_COLUMNS)
-            if status_row["status"] != "computed":
-                # No complete overlap: the section is empty, so skip the pair join.
-                pairs = pairs.limit(0)
-            sections = {
-                "descriptive": descriptive.descriptive_from_moments(moments, descriptive.nearest_rank_percentiles(ticks)),
-                "forecast": forecast.price_forecast(ticks),
-                "bands": bands.bands_from_stats(band_input),
-                "trend": trend.recent_trend(ticks),
-                "correlation": pairs,
-                "correlation_status": spark.createDataFrame(
-                    [(status_row["status"], int(status_row["rows_used"]))], "status string, rows_used bigint"
-                ),
-            }
-            # The sections are independent jobs; submitting them together lets
-            # the scheduler run their stages side by side.
-            writes = [POOL.submit(df.write.parquet, f"{run}/{name}") for name, df in sections.items()]
-            for w in writes:
-                w.result()
-            spark.createDataFrame(
-                [(time.time(), total, stocks)], "run_time double, total_rows bigint, stocks array<string>"
-            ).write.parquet(f"{run}/metadata")
-            touch(spark, f"{run}/{COMPLETE_MARKER}")
+        run = f"{report_root}/run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        band_input = moments.select(
+            "stock", F.col("mean").alias("avg_price"), F.col("std").alias("volatility"), "current_price"
+        )
+        complete = prices.join(correlation.complete_from_prices(prices), "bucket", "left_semi")
+        pairs = correlation.pair_correlations_from_prices(complete).select(*correlation.PAIR_COLUMNS)
+        if status_row["status"] != "computed":
+            # No complete overlap: the section is empty, so skip the pair work.
+            pairs = pairs.limit(0)
+        sections = {
+            "descriptive": descriptive.descriptive_from_moments(moments, descriptive.nearest_rank_percentiles(ticks)),
+            "forecast": forecast.price_forecast(ticks),
+            "bands": bands.bands_from_stats(band_input),
+            "trend": trend.recent_trend(ticks),
+            "correlation": pairs,
+            "correlation_status": correlation.status_from_prices(prices),
+            "metadata": meta.select(F.lit(time.time()).alias("run_time"), "total_rows", "stocks"),
+        }
+        # The sections are independent jobs; submitting them together lets
+        # the scheduler run their stages side by side.
+        writes = [POOL.submit(df.write.parquet, f"{run}/{name}") for name, df in sections.items()]
+        for w in writes:
+            w.result()
+        touch(spark, f"{run}/{COMPLETE_MARKER}")
     finally:
         moments.unpersist()
         prices.unpersist()
-    return spark.createDataFrame(
-        [("written" if written else "skipped", total, stocks, status_row["status"], int(status_row["rows_used"]))],
-        "status string, total_rows bigint, stocks array<string>, correlation_status string, rows_used bigint",
+    return spark.read.parquet(f"{run}/metadata").select(
+        F.lit("written").alias("status"), "total_rows", "stocks", status, rows_used
     )
 
 
@@ -114,16 +116,19 @@ def latest_report(spark: SparkSession, report_root: str) -> str | None:
 
 
 def _read_or_empty(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
-    """Read a small result; missing, empty or unreadable output reads as empty."""
+    """Read a result folder; missing, empty or unreadable output reads as
+    empty. Readability is checked by counting rows, which opens every file's
+    footer on the executors without bringing any row to the driver."""
     empty = spark.createDataFrame([], schema)
     if path is None or not path_exists(spark, path):
         return empty
     try:
         df = spark.read.schema(schema).parquet(path)
-        rows = df.collect()
+        if df.count() == 0:
+            return empty
     except Exception:
         return empty
-    return spark.createDataFrame(rows, schema) if rows else empty
+    return df
 
 
 SNAPSHOT_SCHEMA = (
