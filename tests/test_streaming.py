@@ -54,17 +54,17 @@ def test_restart_resumes_without_repeats(spark):
         os.rename(f"{staging}/{name}", f"{landing}/{name}")
     stream = live.record_stream(spark, landing, max_files_per_trigger=1)
     live.run_available(stream, root)
-    assert len(outputs.complete_epochs(spark, f"{root}/feeds", live.SNAPSHOT)) >= 1
+    assert len(outputs.complete_epochs(spark, root, live.FEEDS_TABLE)) >= 1
     # The rest arrive; a restart from the same checkpoints picks up only them.
     for name in names[2:]:
         os.rename(f"{staging}/{name}", f"{landing}/{name}")
     live.run_available(live.record_stream(spark, landing, max_files_per_trigger=1), root)
-    snapshot = outputs.latest(spark, f"{root}/feeds", live.SNAPSHOT).toPandas()
+    snapshot = live.read_feed(spark, root, live.SNAPSHOT).toPandas()
     assert_same(snapshot, batch_snapshot(records).toPandas(), ["stock"])
     archive = spark.read.parquet(f"{root}/archive")
     valid = messages.decode(records).where("valid")
     assert archive.count() == valid.count()
-    kpis = outputs.latest(spark, f"{root}/feeds", live.KPIS).collect()[0]
+    kpis = live.read_feed(spark, root, live.KPIS).collect()[0]
     assert kpis["total_messages"] == valid.count()
 
 
@@ -127,11 +127,11 @@ def test_late_tick_and_restart(spark):
     for i, (off, ts, p) in enumerate([(0, 10.0, 100.0), (1, 30.0, 104.0), (2, 20.0, 102.0)]):
         _record_file(spark, landing, f"tick_messages_{i}.parquet", [(off, ts, p)])
     live.run_available(live.record_stream(spark, landing, max_files_per_trigger=1), root)
-    snap = outputs.latest(spark, f"{root}/feeds", live.SNAPSHOT).collect()[0]
+    snap = live.read_feed(spark, root, live.SNAPSHOT).collect()[0]
     assert (snap["total_ticks"], snap["avg_price"], snap["volatility"], snap["current_price"]) == (3, 102.0, 2.0, 104.0)
     _record_file(spark, landing, "tick_messages_3.parquet", [(3, 40.0, 106.0)])
     live.run_available(live.record_stream(spark, landing, max_files_per_trigger=1), root)
-    snap = outputs.latest(spark, f"{root}/feeds", live.SNAPSHOT).collect()[0]
+    snap = live.read_feed(spark, root, live.SNAPSHOT).collect()[0]
     assert (snap["total_ticks"], snap["avg_price"], snap["volatility"], snap["current_price"]) == (4, 103.0, 2.582, 106.0)
     assert spark.read.parquet(f"{root}/archive").count() == 4
 

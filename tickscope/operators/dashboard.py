@@ -68,13 +68,12 @@ def alerts(snapshot: DataFrame, bands: DataFrame | None = None, with_breakouts:
 
 def top_movers(cards: DataFrame, k: int = 3, absolute: bool = False, columns: list[str] | None = None) -> DataFrame:
     """The ``k`` symbols with the largest momentum (signed, or absolute), ties
-    by symbol. A global top-k: Spark keeps k rows per partition before the
-    single final merge."""
+    by symbol. A global top-k by ``row_number() <= k``: Spark keeps k rows per
+    partition (a partial window group limit) before one small final merge."""
     key = F.abs(F.col("momentum")) if absolute else F.col("momentum")
-    ranked = cards.withColumn("_key", key).orderBy(F.desc("_key"), F.asc("stock")).limit(k)
-    cols = columns or MOVER_COLUMNS
     w = Window.orderBy(F.desc("_key"), F.asc("stock"))
-    return ranked.withColumn("rank", F.row_number().over(w).cast("int")).select(*cols)
+    ranked = cards.withColumn("_key", key).withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(*(columns or MOVER_COLUMNS))
 
 
 def prediction_panel(bands: DataFrame, forecast: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tickscope.operators import bands, correlation, dashboard, descriptive, forecast, trend
 from tickscope.session import COMPLETE_MARKER, path_exists, run_folder, touch
 from tickscope.sources.tables import valid_ticks
-from tickscope.streaming import live, outputs
+from tickscope.streaming import live
 
 MIN_REPORT_TICKS = 5
 # Threads that submit independent section jobs concurrently.
@@ -131,11 +131,6 @@ def _read_or_empty(spark: SparkSession, path: str | None, schema: str) -> DataFr
     return df
 
 
-SNAPSHOT_SCHEMA = (
-    "stock string, avg_price double, max_price double, min_price double, total_ticks bigint, "
-    "volatility double, current_price double, coeff_variation double, z_score double, "
-    "is_anomaly boolean, momentum double, trend string"
-)
 BANDS_SCHEMA = (
     "stock string, upper_band double, lower_band double, middle_band double, band_width double, "
     "current_price double, signal string"
@@ -154,9 +149,8 @@ def read_back(spark: SparkSession, live_root: str, report_root: str) -> DataFram
     """What the dashboard serves: the newest complete live snapshot merged
     with the newest complete report, one row per symbol, with
     ``batch_status`` ``ok`` or ``no_batch_data``."""
-    epochs = outputs.complete_epochs(spark, f"{live_root}/feeds", live.SNAPSHOT)
-    snap_path = outputs.epoch_path(f"{live_root}/feeds", live.SNAPSHOT, epochs[-1]) if epochs else None
-    snapshot = _read_or_empty(spark, snap_path, SNAPSHOT_SCHEMA)
+    feeds = _read_or_empty(spark, live.latest_feeds_path(spark, live_root), live.FEEDS_SCHEMA)
+    snapshot = feeds.where(F.col("kind") == live.SNAPSHOT).select(*live.FEED_COLUMNS[live.SNAPSHOT])
     run = latest_report(spark, report_root)
     status = F.lit("ok" if run else "no_batch_data").alias("batch_status")
     cards = dashboard.overview(
