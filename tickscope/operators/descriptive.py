@@ -48,7 +48,11 @@ def nearest_rank_percentiles(ticks: DataFrame, levels: tuple[float, ...] = PERCE
     integers (levels as exact fractions), so 0.95 * n never rounds the wrong
     way.
     """
-    counts = ticks.groupBy("stock", "price").agg(F.count(F.lit(1)).alias("c"))
+    return percentiles_from_counts(price_counts(ticks), levels)
+
+
+def percentiles_from_counts(counts: DataFrame, levels: tuple[float, ...] = PERCENTILE_LEVELS) -> DataFrame:
+    """Nearest-rank percentiles from per-(symbol, price) counts."""
     upto = Window.partitionBy("stock").orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.withColumn("cum", F.sum("c").over(upto)).withColumn("n", F.sum("c").over(Window.partitionBy("stock")))
     picks = []
@@ -92,14 +96,64 @@ def descriptive_from_moments(moments: DataFrame, percentiles: DataFrame) -> Data
     ).select(*DESCRIPTIVE_COLUMNS)
 
 
+def price_counts(ticks: DataFrame) -> DataFrame:
+    """Ticks per (symbol, price): a hash aggregate bounded by distinct prices."""
+    return ticks.groupBy("stock", "price").agg(F.count(F.lit(1)).alias("c"))
+
+
+def moments_from_counts(counts: DataFrame) -> DataFrame:
+    """``symbol_moments`` (without the current price) from per-price counts.
+
+    Count, exact rounded mean (integer price units weighted by count) and
+    extremes come from one aggregate; the central moments from a second
+    pass over the same small table against each symbol's mean, the two-pass
+    form that keeps them accurate.
+    """
+    scaled = F.col("price") * 10000.0
+    units = F.round(scaled)
+    exact = (F.abs(units) < 2.0**53) & (F.abs(scaled - units) <= 1e-6)
+    first = counts.groupBy("stock").agg(
+        F.sum("c").alias("count"),
+        F.try_sum(F.when(exact, units.cast("bigint") * F.col("c"))).alias("_units"),
+        F.sum(F.when(~exact, F.col("c")).otherwise(F.lit(0))).alias("_inexact"),
+        (F.sum(F.col("price") * F.col("c")) / F.sum("c")).alias("_mu"),
+        F.min("price").alias("_lo"),
+        F.max("price").alias("_hi"),
+    )
+    twice = (F.abs(F.col("_units").cast("decimal(38,0)")) * 2 + F.col("count").cast("decimal(38,0)")).cast("decimal(38,0)")
+    divisor = (F.col("count") * 2).cast("decimal(38,0)")
+    exact_mean = F.signum("_units") * ((twice - twice % divisor) / divisor).cast("bigint") / 10000.0
+    d = F.col("price") - F.col("_mu")
+    central = counts.join(first.select("stock", "_mu"), "stock").groupBy("stock").agg(
+        F.sum(F.col("c") * d * d).alias("_m2"),
+        F.sum(F.col("c") * d * d * d).alias("_m3"),
+        F.sum(F.col("c") * d * d * d * d).alias("_m4"),
+    )
+    n = F.col("count").cast("double")
+    m2, m3, m4 = F.col("_m2"), F.col("_m3"), F.col("_m4")
+    return first.join(central, "stock").select(
+        "stock",
+        F.col("count").cast("bigint").alias("count"),
+        F.when((F.col("_inexact") == 0) & F.col("_units").isNotNull(), exact_mean).otherwise(r4("_mu")).alias("mean"),
+        r4(F.when(n > 1, F.sqrt(m2 / (n - 1))).otherwise(F.lit(0.0))).alias("std"),
+        r4("_lo").alias("min"),
+        r4("_hi").alias("max"),
+        F.when(m2 > 0, F.sqrt(n) * m3 / F.pow(m2, 1.5)).alias("skewness"),
+        F.when(m2 > 0, n * m4 / (m2 * m2) - 3.0).alias("kurtosis"),
+    )
+
+
 def descriptive_stats(ticks: DataFrame) -> DataFrame:
     """Per-symbol count, mean, sample std, min, max, population skewness and
     excess kurtosis, nearest-rank p25/p50/p75/p95, CV and price range.
 
-    Mean, std and extremes are rounded first; CV and range are computed from
-    the rounded values and rounded again.
+    One scan: ticks are counted per (symbol, price) and every statistic,
+    percentiles included, is computed from those counts. Mean, std and
+    extremes are rounded first; CV and range are computed from the rounded
+    values and rounded again.
     """
-    return descriptive_from_moments(symbol_moments(ticks, with_current=False), nearest_rank_percentiles(ticks))
+    counts = price_counts(ticks)
+    return descriptive_from_moments(moments_from_counts(counts), percentiles_from_counts(counts))
 
 
 def metadata_from_moments(moments: DataFrame) -> DataFrame:
