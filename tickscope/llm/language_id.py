@@ -65,15 +65,15 @@ class Words:
     @classmethod
     def of(cls, text: pa.Array) -> Words:
         offsets, codes = arrays.spaced(text)
-        row = np.repeat(np.arange(len(text)), np.diff(offsets))
         letters = arrays.letters()[codes]
         is_letter = letters > 0
         edges = np.diff(is_letter.astype(np.int8), prepend=0)
         starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         before, after = np.roll(letters, 1), np.roll(letters, -1)  # the block ends with a separator
         mixed = (before * np.uint32(0x9E3779B1) ^ letters * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D) + after * np.uint32(0x27D4EB2F)
-        buckets = ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(16)).astype(np.int64)
-        return cls(row[starts], starts, ends - starts, _scripts()[codes[starts]].astype(np.int64), buckets[is_letter], offsets)
+        buckets = ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(16)).astype(np.uint16)
+        rows = np.searchsorted(offsets, starts, side="right") - 1
+        return cls(rows, starts, ends - starts, _scripts()[codes[starts]].astype(np.int64), buckets[is_letter], offsets)
 
 
 @dataclass(frozen=True)
