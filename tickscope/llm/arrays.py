@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20  # text handled at once inside a task; bounds its memory
+BLOCK_BYTES = 2 << 20  # text handled at once inside a task; bounds its memory
 
 
 def plain(text: pa.Array) -> pa.Array:

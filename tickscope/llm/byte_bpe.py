@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tickscope.llm import arrays
 
 TOGETHER = 1000  # words passed to the library as one text
-REMEMBERED = 400_000  # words whose ids a worker keeps, about 100 MB
+REMEMBERED = 300_000  # words whose ids a worker keeps, about 70 MB
 # At most one space, and then neither white space nor the start of a special token.
 WORD = r"^ ?[^\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}<]+$"
 

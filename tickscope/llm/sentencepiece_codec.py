@@ -240,10 +240,15 @@ def digests(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Per document: number of ids, and digests of its ids and of the text they
     decode to. Null texts count as empty; columns other than ``doc_id`` and
     ``text`` are ignored; repeated rows are encoded each for itself."""
-    encoded = documents.select("doc_id", encode("text", model).alias("ids"))
-    return encoded.select("doc_id", "ids", decode("ids", model).alias("decoded")).select(
+
+    @F.arrow_udf("struct<ids:array<int>, text:string>")
+    def roundtrip(batch: pa.Array) -> pa.Array:
+        ids = encode_array(model, batch)
+        return pa.StructArray.from_arrays([ids, decode_array(model, ids)], ["ids", "text"])
+
+    return documents.select("doc_id", roundtrip("text").alias("both")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.col("both.text"), 256).alias("decoded_sha256"),
     )
