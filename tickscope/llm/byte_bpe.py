@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from tickscope.llm import arrays
 
 TOGETHER = 1000  # words passed to the library as one text
-REMEMBERED = 300_000  # words whose ids a worker keeps, about 70 MB
+REMEMBERED = 800_000  # words whose ids a worker keeps, about 180 MB
+BLOCK_BYTES = 8 << 20  # text handled at once
 # At most one space, and then neither white space nor the start of a special token.
 WORD = r"^ ?[^\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}<]+$"
 
@@ -37,7 +38,7 @@ def _tokenizer(definition: str):
 def encode_array(definition: str, text: pa.Array) -> pa.Array:
     """Ids of every text, without added special tokens; null reads as empty.
     ``definition`` is the content of the tokenizer's JSON file."""
-    out = [_encode_block(definition, block) for block in arrays.blocks(arrays.plain(text))]
+    out = [_encode_block(definition, block) for block in arrays.blocks(arrays.plain(text), BLOCK_BYTES)]
     return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.uint32()))
 
 

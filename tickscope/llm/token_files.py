@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickscope.llm import arrays
 from tickscope.llm.tables import stored
 
 MAGIC = 0x31434144  # "DAC1"
@@ -60,6 +61,16 @@ class DirectCodes:
             at = ranks[block].astype(np.int64) + np.bitwise_count(word & ((np.uint64(1) << bit) - np.uint64(1)))
         return out
 
+    def all(self) -> np.ndarray:
+        """Every id in order, faster than asking for each position."""
+        rest = np.zeros(0, np.uint32)
+        for chunks, bits, _ in reversed(self.levels):
+            ids = chunks.astype(np.uint32)
+            more = np.unpackbits(bits.view(np.uint8), count=len(ids), bitorder="little").view(bool)
+            ids[more] |= rest << np.uint32(8)
+            rest = ids
+        return rest
+
 
 def write_segment(documents: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> bytes:
     """``starts`` has one entry more than ``documents``."""
@@ -115,7 +126,8 @@ def write_token_files(documents: DataFrame, encode: Callable[[pa.Array], pa.Arra
 
         def flush() -> pa.RecordBatch:
             nonlocal held, size, at, before
-            data = write_segment(*(np.concatenate([h[i] for h in held]) for i in (0,)), _starts([h[1] for h in held]), np.concatenate([h[2] for h in held]))
+            numbers, counts, ids = (np.concatenate(column) for column in zip(*held))
+            data = write_segment(numbers, arrays.starts_of(counts), ids)
             file.write(data)
             row = [part, name, at, len(data), before, size]
             at, before, held, size = at + len(data), before + size, [], 0
@@ -148,10 +160,6 @@ def write_token_files(documents: DataFrame, encode: Callable[[pa.Array], pa.Arra
     return stored(ordered.mapInArrow(write, MANIFEST), "token-manifest")
 
 
-def _starts(counts: list[np.ndarray]) -> np.ndarray:
-    return np.append(0, np.cumsum(np.concatenate(counts)))
-
-
 def read_documents(manifest: DataFrame) -> DataFrame:
     """Per document, read from the files: ``doc_id``, ``start`` (tokens of all
     documents before it), ``n_tokens`` and ``ids_crc32`` (of its ids as
@@ -168,7 +176,7 @@ def read_documents(manifest: DataFrame) -> DataFrame:
                 system, path = _open(row["file"])
                 with system.open_input_file(path) as file:
                     documents, starts, codes = read_segment(file.read_at(row["size"], row["at"]))
-                ids = memoryview(codes[np.arange(starts[-1])].astype("<u4")).cast("B")
+                ids = memoryview(codes.all().astype("<u4", copy=False)).cast("B")
                 crc = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(documents), pa.array(starts[:-1] + row["first"]), pa.array(np.diff(starts)), pa.array(crc, pa.int64())],
