@@ -23,6 +23,11 @@ def _fold(parts: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
 
 
+def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labels grow with the corpus, so the join is a shuffle at every size."""
+    return documents.select("doc_id", "text").join(labels.hint("merge"), "doc_id")
+
+
 def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -77,7 +82,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     documents = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
-    model = toxicity.train(documents.join(labels, "doc_id"))
+    model = toxicity.train(_labelled(documents.where(_fold(5) != 0), labels))
     scored = documents.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity.toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -86,7 +91,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labelled ones."""
     documents = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").where(_fold(3) != 1).select("doc_id", "quality")
-    model = quality.train(documents.join(labels, "doc_id"))
+    model = quality.train(_labelled(documents.where(_fold(3) != 1), labels))
     scored = documents.select("doc_id", (_fold(3) == 1).alias("held_out"), quality.quality("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

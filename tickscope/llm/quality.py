@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickscope.llm import arrays
 from tickscope.llm.calibration import fit_logistic, probability
+from tickscope.llm.tables import stored
 
 BUCKETS = 1 << 16
 LENGTHS = (1, 2, 3)  # characters in an n-gram
@@ -95,6 +96,7 @@ def train(documents: DataFrame, text: str = "text", good: str = "quality", sampl
     labelled = documents.where(F.col(text).isNotNull() & F.col(good).isNotNull()).select(
         F.col(text).alias("text"), F.col(good).cast("int").alias("good")
     )
+    labelled = stored(labelled, "labelled-texts")  # read several times below
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros((2, BUCKETS), np.int64)
