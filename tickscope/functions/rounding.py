@@ -66,13 +66,13 @@ def mean_r4_expr(col: str = "price") -> str:
     A mean of prices with at most 4 decimals often lies exactly on a tie (the
     mean of eight 2-decimal prices has 5 decimals), and a double sum then
     lands on either side depending on summation order. When every value is an
-    exact multiple of 0.0001, the sum is taken in integer units of 0.0001 and
-    divided with integer half-up rounding, which is exact and independent of
-    order and partitioning; otherwise, or if the integer sum overflows, the
-    double mean is rounded instead.
+    exact multiple of 0.0001, the sum is taken in integer units of 0.0001 (as a
+    decimal, so any number of values fits) and divided with integer half-up
+    rounding, which is exact and independent of order and partitioning;
+    otherwise the double mean is rounded instead.
     """
     exact = _exact_units_sql(col)
-    total = f"try_sum(CASE WHEN {exact} THEN CAST(round({col} * 10000.0) AS BIGINT) END)"
+    total = f"sum(CASE WHEN {exact} THEN CAST(round({col} * 10000.0) AS DECIMAL(18,0)) END)"
     units = f"(sign({total}) * ((abs(CAST({total} AS DECIMAL(38,0))) * 2 + count({col})) div (count({col}) * 2)))"
     return (
         f"CASE WHEN count_if(NOT {exact}) = 0 AND count({col}) > 0 AND {total} IS NOT NULL "
@@ -91,6 +91,6 @@ def mean_r4_sql(col: str = "price") -> str:
     total = f"sum(CASE WHEN {exact} THEN CAST(round({col} * 10000.0) AS HUGEINT) END)"
     units = f"(sign({total}) * ((abs({total}) * 2 + count({col})) // (count({col}) * 2)))"
     return (
-        f"(CASE WHEN count_if(NOT {exact}) = 0 AND count({col}) > 0 AND abs({total}) <= 9223372036854775807 "
+        f"(CASE WHEN count_if(NOT {exact}) = 0 AND count({col}) > 0 "
         f"THEN {units} / 10000.0 ELSE {round_half_up_sql(f'avg({col})')} END)"
     )

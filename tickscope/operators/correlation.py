@@ -141,10 +141,15 @@ def pair_correlations_from_prices(prices: DataFrame, keys: tuple[str, ...] = (),
                     "sa": sums[a], "sb": sums[b], "sab": gram[a, b], "saa": gram[a, a], "sbb": gram[b, b],
                 })
 
-    anchors = prices.groupBy(*group, "stock").agg(F.min_by("mean_price", "bucket").alias("_anchor"))
+    # Bucket means of one price differ by rounding alone: such a series is constant.
+    spread = F.max("mean_price") - F.min("mean_price")
+    anchors = prices.groupBy(*group, "stock").agg(
+        F.min_by("mean_price", "bucket").alias("_anchor"),
+        (spread > 1e-13 * F.max(F.abs("mean_price"))).alias("_varies"),
+    )
     wide = (
         prices.join(anchors, [*group, "stock"])
-        .withColumn("_dev", F.col("mean_price") - F.col("_anchor"))
+        .withColumn("_dev", F.when(F.col("_varies"), F.col("mean_price") - F.col("_anchor")).otherwise(F.lit(0.0)))
         .groupBy(*group, "bucket")
         .agg(F.sort_array(F.collect_list(F.struct("stock", "_dev"))).alias("_cells"))
         .select(

@@ -114,7 +114,7 @@ def moments_from_counts(counts: DataFrame) -> DataFrame:
     exact = (F.abs(units) < 2.0**53) & (F.abs(scaled - units) <= 1e-6)
     first = counts.groupBy("stock").agg(
         F.sum("c").alias("count"),
-        F.try_sum(F.when(exact, units.cast("bigint") * F.col("c"))).alias("_units"),
+        F.sum(F.when(exact, (units.cast("decimal(18,0)") * F.col("c")).cast("decimal(38,0)"))).cast("decimal(38,0)").alias("_units"),
         F.sum(F.when(~exact, F.col("c")).otherwise(F.lit(0))).alias("_inexact"),
         (F.sum(F.col("price") * F.col("c")) / F.sum("c")).alias("_mu"),
         F.min("price").alias("_lo"),
@@ -130,7 +130,9 @@ def moments_from_counts(counts: DataFrame) -> DataFrame:
         F.sum(F.col("c") * d * d * d * d).alias("_m4"),
     )
     n = F.col("count").cast("double")
-    m2, m3, m4 = F.col("_m2"), F.col("_m3"), F.col("_m4")
+    # The mean of equal prices can differ from them in its last digit.
+    m2 = F.when(F.col("_lo") < F.col("_hi"), F.col("_m2")).otherwise(F.lit(0.0))
+    m3, m4 = F.col("_m3"), F.col("_m4")
     return first.join(central, "stock").select(
         "stock",
         F.col("count").cast("bigint").alias("count"),
@@ -224,8 +226,10 @@ def report_metadata(ticks: DataFrame) -> DataFrame:
 
 
 def utc_day(timestamp: str = "timestamp"):
-    """UTC calendar date of epoch seconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.col(timestamp) / 86400.0).cast("int"))
+    """UTC calendar date of epoch seconds, independent of the session time
+    zone; null outside the years 1 to 9999."""
+    day = F.floor(F.col(timestamp) / 86400.0)
+    return F.date_from_unix_date(F.when(day.between(-719162, 2932896), day).cast("int"))
 
 
 def daily_descriptive(ticks: DataFrame) -> DataFrame:

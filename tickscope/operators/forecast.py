@@ -66,20 +66,15 @@ def chunked_ridge_moments(ticks: DataFrame, chunk_seconds: float = CHUNK_SECONDS
         F.avg("price").alias("yc"),
         (F.covar_pop("_r", "price") * F.count(F.lit(1))).alias("cc"),
         (F.var_pop("price") * F.count(F.lit(1))).alias("mc"),
+        F.min("price").alias("lo"),
+        F.max("price").alias("hi"),
     )
     before = Window.partitionBy("stock").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("stock")
     placed = (
         chunks.withColumn("offset", F.coalesce(F.sum("nc").over(before), F.lit(0)))
         .withColumn("n", F.sum("nc").over(whole))
-        .withColumn(
-            # A constant series keeps its exact price as mean, so its variance
-            # and co-moment stay exactly zero.
-            "my",
-            F.when(F.min("yc").over(whole) == F.max("yc").over(whole), F.max("yc").over(whole)).otherwise(
-                F.sum(F.col("nc") * F.col("yc")).over(whole) / F.col("n")
-            ),
-        )
+        .withColumn("my", F.sum(F.col("nc") * F.col("yc")).over(whole) / F.col("n"))
     )
     xc = F.col("offset") + (F.col("nc") - 1) / 2.0
     mx = (F.col("n") - 1) / 2.0
@@ -89,16 +84,21 @@ def chunked_ridge_moments(ticks: DataFrame, chunk_seconds: float = CHUNK_SECONDS
         F.first("my").alias("my"),
         F.sum(F.col("cc") + F.col("nc") * (xc - mx) * dy).alias("c"),
         F.sum(F.col("mc") + F.col("nc") * dy * dy).alias("m"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
     )
+    # Chunk means of equal prices can differ in their last digit; a constant
+    # series has its own price as mean and no variance.
+    varies = F.col("lo") < F.col("hi")
     n = F.col("n").cast("double")
     return merged.select(
         "stock",
         F.col("n").cast("bigint").alias("n"),
         ((n - 1) / 2.0).alias("mx"),
-        "my",
-        (F.col("c") / n).alias("cxy"),
+        F.when(varies, F.col("my")).otherwise(F.col("lo")).alias("my"),
+        F.when(varies, F.col("c") / n).otherwise(F.lit(0.0)).alias("cxy"),
         ((n * n - 1) / 12.0).alias("vx"),
-        F.greatest(F.lit(0.0), F.col("m") / n).alias("vy"),
+        F.when(varies, F.greatest(F.lit(0.0), F.col("m") / n)).otherwise(F.lit(0.0)).alias("vy"),
     )
 
 

@@ -30,7 +30,7 @@ from tickscope.session import COMPLETE_MARKER, path_exists, touch
 
 STATE_SCHEMA = (
     "stock string, n bigint, mean double, m2 double, lo double, hi double, "
-    "last struct<timestamp: double, seq: bigint, price: double>, units bigint, inexact bigint"
+    "last struct<timestamp: double, seq: bigint, price: double>, units decimal(38,0), inexact bigint"
 )
 _UNIT_LIMIT = float(2**53)
 
@@ -47,7 +47,7 @@ def batch_moments(ticks: DataFrame) -> DataFrame:
         F.min("price").alias("lo"),
         F.max("price").alias("hi"),
         F.max(F.struct(*TICK_ORDER, "price")).alias("last"),
-        F.try_sum(F.when(exact, units.cast("bigint"))).alias("units"),
+        F.sum(F.when(exact, units.cast("decimal(18,0)"))).cast("decimal(38,0)").alias("units"),
         F.count_if(~exact).alias("inexact"),
     )
 
@@ -68,7 +68,7 @@ def merge_moments(state: DataFrame, batch: DataFrame) -> DataFrame:
         + F.when((na > 0) & (nb > 0), delta * delta * na * nb / n).otherwise(F.lit(0.0))
     )
     units = F.when(F.col("a.stock").isNull(), F.col("b.units")).when(F.col("b.stock").isNull(), F.col("a.units")).otherwise(
-        F.try_add(F.col("a.units"), F.col("b.units"))
+        F.col("a.units") + F.col("b.units")
     )
     return j.select(
         F.coalesce(F.col("a.stock"), F.col("b.stock")).alias("stock"),
@@ -78,7 +78,7 @@ def merge_moments(state: DataFrame, batch: DataFrame) -> DataFrame:
         F.least(F.col("a.lo"), F.col("b.lo")).alias("lo"),
         F.greatest(F.col("a.hi"), F.col("b.hi")).alias("hi"),
         F.greatest(F.col("a.last"), F.col("b.last")).alias("last"),
-        units.cast("bigint").alias("units"),
+        units.cast("decimal(38,0)").alias("units"),
         (F.coalesce(F.col("a.inexact"), F.lit(0)) + F.coalesce(F.col("b.inexact"), F.lit(0))).cast("bigint").alias("inexact"),
     )
 
