@@ -183,4 +183,6 @@ def read_documents(manifest: DataFrame) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    return segments.repartition("file", "at").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # The rows are few and small but stand for much work: ask for as many tasks as wrote the files.
+    tasks = (manifest.agg(F.max("part")).first()[0] or 0) + 1
+    return segments.repartition(tasks).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
