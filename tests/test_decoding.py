@@ -82,6 +82,11 @@ EDGE_VALUES = [
     b'{"stock":"A\xff","price":1,"timestamp":2}',
     b'  {"stock":"A","price":1,"timestamp":"2026-03-02T00:00:00"}',
     b'{"stock":null,"price":1,"timestamp":2}',
+    b'{"stock":"A","price":"NaN","timestamp":2}',
+    b'{"stock":"A","price":1,"timestamp":"Infinity"}',
+    b'{"stock":"A","price":1,"timestamp":2} x',
+    b'{"stock":"A","price":1,"timestamp":2}{"stock":"B","price":1,"timestamp":2}',
+    b'{"x":NaN}',
 ]
 
 

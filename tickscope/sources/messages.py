@@ -19,21 +19,30 @@ from pyspark.sql import functions as F
 
 from tickscope.functions.rounding import round_half_up
 from tickscope.functions.stages import parse_once
-from tickscope.functions.validity import valid_tick
+from tickscope.functions.validity import is_finite, valid_tick
 
-DECODE_SCHEMA = "stock variant, price double, timestamp double"
+DECODE_FIELDS = "stock: variant, price: double, timestamp: double"
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 QUARANTINE_COLUMNS = ["partition", "offset", "ingested_at", "value", "reason"]
 
 
+def _number(field: str) -> Column:
+    """A parsed number; the parser also reads quoted "NaN" and "Infinity", which are text."""
+    value = F.col(f"_parsed.{field}")
+    quoted = F.col("_text").rlike(rf'"{field}"\s*:\s*"')
+    return F.when(F.col("_utf8") & ~(~is_finite(value) & quoted), value)
+
+
 def _staged_decode(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Decoded stock, price and timestamp next to ``keep``, with the UTF-8
     text and the parsed struct each computed once per record."""
     staged = (
         records.select(*keep, F.col("value").cast("string").alias("_text"))
         .withColumn("_utf8", F.is_valid_utf8("_text"))
-        .withColumn("_parsed", F.from_json(F.col("_text"), DECODE_SCHEMA, JSON_OPTIONS))
+        # As the only element of an array, a value with anything after it fails to parse.
+        .withColumn("_values", F.from_json(F.concat(F.lit("["), "_text", F.lit("]")), f"array<struct<{DECODE_FIELDS}>>", JSON_OPTIONS))
+        .withColumn("_parsed", F.when(F.size("_values") == 1, F.get("_values", F.lit(0))))
         .withColumn("_stock_type", F.schema_of_variant(F.col("_parsed.stock")))
     )
     scalar_stock = (F.col("_stock_type") == "STRING") | F.col("_stock_type").rlike(
@@ -43,8 +52,9 @@ def _staged_decode(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         *keep,
         "_text",
         F.when(F.col("_utf8") & scalar_stock, F.col("_parsed.stock").cast("string")).alias("stock"),
-        F.when(F.col("_utf8"), F.col("_parsed.price")).alias("price"),
-        F.when(F.col("_utf8"), F.col("_parsed.timestamp")).alias("timestamp"),
+        _number("price").alias("price"),
+        _number("timestamp").alias("timestamp"),
+        (F.col("_utf8") & F.col("_parsed").isNotNull()).alias("_object"),
     )
 
 
@@ -54,26 +64,11 @@ def decode(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"))
     return parse_once(decoded, list(keep), ["stock", "price", "timestamp", "valid"])
 
 
-def _is_json_object(text: Column) -> Column:
-    """True when the text holds one JSON object.
-
-    ``try_parse_json`` is strict JSON, so objects holding ``NaN`` or
-    ``Infinity`` fail it; those are recognised by ``from_json`` having read a
-    field. Evaluated only for records that are not valid ticks.
-    """
-    variant = F.try_parse_json(text)
-    strict_object = F.schema_of_variant(variant).startswith("OBJECT")
-    lenient_object = variant.isNull() & F.ltrim(text).startswith("{") & (
-        F.col("stock").isNotNull() | F.col("price").isNotNull() | F.col("timestamp").isNotNull()
-    )
-    return F.coalesce(F.is_valid_utf8(text) & F.coalesce(strict_object | lenient_object, F.lit(False)), F.lit(False))
-
-
-def invalid_reason(text: Column) -> Column:
+def invalid_reason() -> Column:
     """The first reason a decoded record is not a valid tick, or null."""
     return (
         F.when(valid_tick(), F.lit(None).cast("string"))
-        .when(~_is_json_object(text), F.lit("not_json"))
+        .when(~F.coalesce("_object", F.lit(False)), F.lit("not_json"))
         .when(F.col("stock").isNull(), F.lit("missing_stock"))
         .when(F.col("price").isNull(), F.lit("missing_price"))
         .when(F.col("timestamp").isNull(), F.lit("missing_timestamp"))
@@ -85,7 +80,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     """Records that do not decode into a valid tick, with raw bytes and reason."""
     keep = ("partition", "offset", "ingested_at", "value")
     renamed = records.withColumnRenamed("timestamp", "ingested_at")
-    decoded = _staged_decode(renamed, keep).withColumn("reason", invalid_reason(F.col("_text")))
+    decoded = _staged_decode(renamed, keep).withColumn("reason", invalid_reason())
     return parse_once(decoded, list(keep), ["reason"]).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
