@@ -11,6 +11,7 @@ import math
 
 import pytest
 from conftest import tables_dir
+from pyspark.sql import functions as F
 
 from tickscope.plans import csv_files
 from tickscope.plans import messages as message_jobs
@@ -110,6 +111,32 @@ def test_decode_and_quarantine_match_python(spark, source):
         assert reasons.get(key) == reason, (value, reasons.get(key), reason)
 
 
+def test_stream_health_matches_a_plain_count(spark):
+    records = message_jobs.tick_messages(spark, tables_dir("odd"))
+    parts = {}
+    for r in records.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("us"), "value").collect():
+        _, _, ts, reason = py_decode(r["value"])
+        parts.setdefault((r["topic"], r["partition"]), []).append((r["offset"], None if reason else r["us"] / 1e6 - ts))
+    got = {(r["topic"], r["partition"]): r for r in message_jobs.stream_health(spark, tables_dir("odd")).collect()}
+    assert set(got) == set(parts)
+    for key, rows in parts.items():
+        offsets, delays = [o for o, _ in rows], sorted(x for _, x in rows if x is not None)
+        row = got[key]
+        assert (row["records"], row["first_offset"], row["last_offset"]) == (len(rows), min(offsets), max(offsets))
+        assert row["missing_offsets"] == max(offsets) - min(offsets) + 1 - len(rows)
+        assert row["invalid"] == len(rows) - len(delays)
+        for percent in (50, 95):
+            assert row[f"delay_p{percent}"] == delays[-(-len(delays) * percent // 100) - 1]
+
+
+def test_numeric_symbols_keep_their_text(spark):
+    # made-up symbols sent as JSON numbers
+    texts = ["12.50", "1e3", "7", "-0.0"]
+    rows = [(0, i, f'{{"stock":{t},"price":1,"timestamp":2}}'.encode()) for i, t in enumerate(texts)]
+    decoded = messages.decode(spark.createDataFrame(rows, "partition int, offset bigint, value binary"))
+    assert [r["stock"] for r in decoded.orderBy("offset").collect()] == texts
+
+
 def test_encode_round_trips(spark):
     ticks = spark.createDataFrame(
         # made-up ticks with awkward symbols and prices
@@ -178,12 +205,16 @@ def test_csv_edge_lines(spark):
         "stock,price,timestamp",
         'Q"R,1,2',
         "A,1.5d,2",
+        '"abc,1,2',
+        'A "b,c" d,1,2',
+        '"a""b,c",1,2',
     ]
     df = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(lines)], "file string, line_no bigint, line string")
     got = {r["line_no"]: (r["kind"], r["reason"], r["stock"]) for r in csv_history.parse_lines(df).collect()}
     for i, t in enumerate(lines):
         kind, detail = py_parse_line(t)
         assert got[i + 1][0] == kind, (t, got[i + 1], kind)
+        assert kind != "bad" or got[i + 1][1] == detail, (t, got[i + 1], detail)
     assert got[2][2] == "AB,C" and got[3][2] == " XYZ "
 
 

@@ -44,6 +44,9 @@ CASES = [
     (h.sector_summary, h.SECTOR_SUMMARY_SQL, ["sector"]),
     (h.symbol_history, h.SYMBOL_HISTORY_SQL, ["stock", "tick_index"]),
     (h.end_of_day_snapshot, h.END_OF_DAY_SNAPSHOT_SQL, ["day", "stock"]),
+    (h.snapshot_history, h.SNAPSHOT_HISTORY_SQL, ["hour_end", "stock"]),
+    (h.band_width_history, h.BAND_WIDTH_HISTORY_SQL, ["day", "stock"]),
+    (h.correlation_rolling, h.CORRELATION_ROLLING_SQL, ["day", "stock_a", "stock_b"]),
     (h.daily_trend, h.DAILY_TREND_SQL, ["day", "stock"]),
     (h.anomaly_replay, h.ANOMALY_REPLAY_SQL, ["seq"]),
     (h.listed_correlation_daily, h.LISTED_CORRELATION_DAILY_SQL, ["stock_a", "stock_b"]),

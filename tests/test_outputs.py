@@ -9,10 +9,11 @@ import tempfile
 from conftest import assert_matches_sql, assert_same, run_sql, tables_dir
 from pyspark.sql import functions as F
 
-from tickscope.operators import running
+from tickscope.operators import consolidation, running
 from tickscope.plans import history, report, tables_out
 from tickscope.plans.upsert import StatsTable
-from tickscope.sources.tables import tick_log, valid_ticks
+from tickscope.sources import csv_history
+from tickscope.sources.tables import history_csv, tick_log, tick_messages, valid_ticks
 
 
 def test_batch_report_writes_sections_and_gates(spark):
@@ -53,6 +54,50 @@ def test_readback_handles_missing_and_corrupt(spark):
     assert cards.count() == 0
 
 
+def test_report_is_served_without_a_live_snapshot(spark):
+    d = tables_dir("odd")
+    root = tempfile.mkdtemp(prefix="served-")
+    assert report.served(spark, root).collect()[0].asDict() == dict.fromkeys(report.served(spark, root).columns) | {"batch_status": "no_batch_data"}
+    report.batch_report(spark, d, root)
+    row = report.served(spark, root).collect()[0]
+    symbols = history.symbol_counts(spark, d).count()
+    assert (row["batch_status"], row["total_rows"]) == ("ok", valid_ticks(spark, d).count())
+    assert [row[c] for c in ("descriptive", "predictions", "bollinger", "trends")] == [symbols] * 4
+    status = history.correlation_status(spark, d).collect()[0]
+    assert (row["correlation_status"], row["rows_used"]) == (status["status"], status["rows_used"])
+    assert row["pairs"] == history.correlation_pairs(spark, d).count()
+    cards = report.read_back(spark, f"{root}/no-live", root).toPandas()
+    assert len(cards) == symbols and set(cards["batch_status"]) == {"ok"} and cards["upper_band"].notna().all()
+
+
+def test_consolidated_history(spark):
+    ticks = "stock string, price double, timestamp double"
+    # made-up ticks: a listed symbol in three spellings, an ambiguous one and an unlisted one
+    sources = {
+        "csv": spark.createDataFrame([("ABC", 1.00005, 5.0), (" abc ", 1.0001, 5.0)], ticks),
+        "log": spark.createDataFrame([("Abc", 1.0001, 5.0), ("xy", 2.0, 6.0)], ticks),
+        "stream": spark.createDataFrame([("none", 3.0, 7.0), ("XY", 2.0, 6.0)], ticks),
+    }
+    listed = spark.createDataFrame([("ABC",), ("XY",), ("Xy",)], "symbol string")
+    got = {tuple(r) for r in consolidation.consolidate(sources, listed).collect()}
+    assert got == {
+        ("ABC", 1.0001, 5.0, True, 2, 1, 0), ("xy", 2.0, 6.0, False, 0, 1, 0),
+        ("XY", 2.0, 6.0, True, 0, 0, 1), ("none", 3.0, 7.0, False, 0, 0, 1),
+    }
+
+
+def test_consolidation_loses_no_row(spark):
+    d = tables_dir("odd")
+    out = tempfile.mkdtemp(prefix="consolidated-") + "/t"
+    merged = tables_out.history_consolidation(spark, d, out)
+    assert merged.count() == merged.select("stock", "price", "timestamp").distinct().count()
+    kept = merged.agg(*[F.sum(f"{s}_rows").alias(s) for s in consolidation.SOURCES]).collect()[0]
+    rejected = {r["source"]: r["count"] for r in spark.read.parquet(f"{out}/rejected").groupBy("source").count().collect()}
+    assert kept["log"] + rejected["log"] == tick_log(spark, d).count()
+    assert kept["stream"] + rejected["stream"] == tick_messages(spark, d).count()
+    assert kept["csv"] == csv_history.good_ticks(history_csv(spark, d)).count()
+
+
 def test_clean_ticks_table(spark):
     d = tables_dir("odd")
     out = tempfile.mkdtemp(prefix="clean-")

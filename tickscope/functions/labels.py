@@ -17,6 +17,10 @@ STRONG_R = 0.7
 MODERATE_R = 0.4
 
 
+# Coefficients up to this size are zero but for rounding noise, whose sign means nothing.
+ZERO_CORRELATION = 1e-12
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -59,6 +63,6 @@ def correlation_strength(r: Column | str, strong: float = STRONG_R, moderate: fl
 def correlation_direction(r: Column | str) -> Column:
     return (
         F.when(_c(r).isNull(), F.lit(None).cast("string"))
-        .when(_c(r) > 0, F.lit("POSITIVE"))
+        .when(_c(r) > ZERO_CORRELATION, F.lit("POSITIVE"))
         .otherwise(F.lit("NEGATIVE"))
     )

@@ -22,11 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickscope.functions.labels import correlation_direction, correlation_strength
+from tickscope.functions.labels import ZERO_CORRELATION, correlation_direction, correlation_strength
 from tickscope.functions.rounding import r4, r4_sql
+from tickscope.operators.descriptive import utc_day
 
 BUCKET_SECONDS = 5.0
 MIN_SYMBOLS = 2
@@ -214,6 +215,48 @@ def sector_correlation(ticks: DataFrame, instruments: DataFrame, width: float =
     )
 
 
+def rolling_correlation(ticks: DataFrame, days: int = 7, width: float = 3600.0) -> DataFrame:
+    """Correlation of every symbol pair over the ``days`` dates ending with each
+    UTC date that has ticks.
+
+    A pair uses the buckets in which both symbols ticked, so a sparse third
+    symbol removes nothing. Ticks are reduced to bucket totals first; only those
+    are repeated for the dates whose window they fall in.
+    """
+    bucket = (F.col("timestamp") / F.lit(float(width))).cast("bigint").alias("bucket")
+    totals = (
+        ticks.withColumn("day", utc_day())
+        .where(F.col("day").isNotNull())
+        .groupBy("day", "stock", bucket)
+        .agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("n"))
+    )
+    windows = totals.withColumn("day", F.explode(F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda ahead: F.date_add("day", ahead))))
+    means = (
+        windows.join(totals.select("day").distinct(), "day", "left_semi")
+        .groupBy("day", "bucket", "stock")
+        .agg((F.sum("total") / F.sum("n")).alias("mean"))
+    )
+    a = means.select("day", "bucket", F.col("stock").alias("stock_a"), F.col("mean").alias("a"))
+    b = means.select("day", "bucket", F.col("stock").alias("stock_b"), F.col("mean").alias("b"))
+
+    def varies(mean: str) -> Column:
+        return F.max(mean) - F.min(mean) > 1e-13 * F.max(F.abs(mean))
+
+    r = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    pairs = (
+        a.join(b, ["day", "bucket"])
+        .where("stock_a < stock_b")
+        .groupBy("day", "stock_a", "stock_b")
+        .agg(F.count(F.lit(1)).alias("rows_used"), F.when(varies("a") & varies("b"), r).alias("r"))
+        .where(F.col("rows_used") >= MIN_OVERLAP)
+    )
+    r = F.col("r")
+    return pairs.select(
+        "day", "stock_a", "stock_b", "rows_used",
+        r4(r).alias("correlation"), correlation_strength(r).alias("strength"), correlation_direction(r).alias("direction"),
+    )
+
+
 # --- SQL twins -------------------------------------------------------------
 
 def bucket_prices_sql(ticks_sql: str, width: float = BUCKET_SECONDS) -> str:
@@ -248,7 +291,7 @@ WITH g AS (SELECT stock_a, stock_b, count(*) AS n,
            FROM ({aligned_pairs_sql(ticks_sql, width)}) GROUP BY stock_a, stock_b)
 SELECT stock_a || '{PAIR_SEPARATOR}' || stock_b AS pair, stock_a, stock_b, {r4_sql('r')} AS correlation,
        CASE WHEN r IS NULL THEN NULL WHEN abs(r) > 0.7 THEN 'STRONG' WHEN abs(r) > 0.4 THEN 'MODERATE' ELSE 'WEAK' END AS strength,
-       CASE WHEN r IS NULL THEN NULL WHEN r > 0 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS direction
+       CASE WHEN r IS NULL THEN NULL WHEN r > {ZERO_CORRELATION} THEN 'POSITIVE' ELSE 'NEGATIVE' END AS direction
 FROM g WHERE n >= {MIN_OVERLAP}
 """
 
@@ -278,7 +321,24 @@ g AS (SELECT a.sector, a.stock AS stock_a, b.stock AS stock_b, count(*) AS n,
       GROUP BY a.sector, a.stock, b.stock)
 SELECT sector, stock_a, stock_b, {r4_sql('r')} AS correlation,
        CASE WHEN r IS NULL THEN NULL WHEN abs(r) > 0.7 THEN 'STRONG' WHEN abs(r) > 0.4 THEN 'MODERATE' ELSE 'WEAK' END AS strength,
-       CASE WHEN r IS NULL THEN NULL WHEN r > 0 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS direction,
+       CASE WHEN r IS NULL THEN NULL WHEN r > {ZERO_CORRELATION} THEN 'POSITIVE' ELSE 'NEGATIVE' END AS direction,
        n AS rows_used
 FROM g WHERE n >= {MIN_OVERLAP}
 """
+
+
+def rolling_correlation_sql(ticks_sql: str, days: int = 7, width: float = 3600.0) -> str:
+    return f"""
+WITH t AS (SELECT *, DATE '1970-01-01' + CAST(floor(timestamp / 86400.0) AS INTEGER) AS day FROM ({ticks_sql})
+           WHERE floor(timestamp / 86400.0) BETWEEN -719162 AND 2932896),
+m AS (SELECT d.day, trunc(timestamp / {float(width)})::BIGINT AS bucket, stock, avg(price) AS mp
+      FROM (SELECT DISTINCT day FROM t) d JOIN t ON t.day BETWEEN d.day - {days - 1} AND d.day GROUP BY ALL),
+g AS (SELECT a.day, a.stock AS stock_a, b.stock AS stock_b, count(*) AS rows_used,
+             CASE WHEN max(a.mp) - min(a.mp) > 1e-13 * max(abs(a.mp)) AND max(b.mp) - min(b.mp) > 1e-13 * max(abs(b.mp))
+                  THEN corr(a.mp, b.mp) END AS r
+      FROM m a JOIN m b ON a.day = b.day AND a.bucket = b.bucket AND a.stock < b.stock GROUP BY ALL)
+SELECT day, stock_a, stock_b, rows_used, {r4_sql('r')} AS correlation,
+       CASE WHEN r IS NULL THEN NULL WHEN abs(r) > 0.7 THEN 'STRONG' WHEN abs(r) > 0.4 THEN 'MODERATE' ELSE 'WEAK' END AS strength,
+       CASE WHEN r IS NULL THEN NULL WHEN r > {ZERO_CORRELATION} THEN 'POSITIVE' ELSE 'NEGATIVE' END AS direction
+FROM g WHERE rows_used >= {MIN_OVERLAP}
+"""

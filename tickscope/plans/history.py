@@ -213,6 +213,7 @@ ALIGNED_PAIRS_SQL = correlation.aligned_pairs_sql(VALID_TICK_LOG_SQL)
 CORRELATION_PAIRS_SQL = correlation.correlation_pairs_sql(VALID_TICK_LOG_SQL)
 CORRELATION_STATUS_SQL = correlation.correlation_status_sql(VALID_TICK_LOG_SQL)
 SECTOR_CORRELATION_SQL = correlation.sector_correlation_sql(VALID_TICK_LOG_SQL)
+CORRELATION_ROLLING_SQL = correlation.rolling_correlation_sql(VALID_TICK_LOG_SQL)
 
 
 def bucket_prices(spark: SparkSession, tables_dir: str, width: float = correlation.BUCKET_SECONDS) -> DataFrame:
@@ -250,6 +251,11 @@ def sector_correlation(spark: SparkSession, tables_dir: str, width: float = 3600
     return correlation.sector_correlation(valid_ticks(spark, tables_dir), instruments(spark, tables_dir), width)
 
 
+def correlation_rolling(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Correlation of hourly mean prices over a trailing window of days."""
+    return correlation.rolling_correlation(valid_ticks(spark, tables_dir), days)
+
+
 # --- dashboard -------------------------------------------------------------
 
 DASHBOARD_OVERVIEW_SQL = dashboard.overview_sql(LIVE_SNAPSHOT_SQL, BOLLINGER_BANDS_SQL, PRICE_FORECAST_SQL, RECENT_TREND_SQL)
@@ -308,6 +314,8 @@ def sector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 END_OF_DAY_SNAPSHOT_SQL = replay.end_of_day_snapshot_sql(VALID_TICK_LOG_SQL)
 DAILY_TREND_SQL = replay.daily_trend_sql(VALID_TICK_LOG_SQL)
 ANOMALY_REPLAY_SQL = replay.anomaly_replay_sql(VALID_TICK_LOG_SQL)
+SNAPSHOT_HISTORY_SQL = replay.snapshot_history_sql(VALID_TICK_LOG_SQL)
+BAND_WIDTH_HISTORY_SQL = replay.band_width_history_sql(VALID_TICK_LOG_SQL)
 
 
 def end_of_day_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,6 +323,16 @@ def end_of_day_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.end_of_day_snapshot(valid_ticks(spark, tables_dir))
 
 
+def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live snapshot as it stood at the end of every hour with ticks."""
+    return replay.snapshot_history(valid_ticks(spark, tables_dir))
+
+
+def band_width_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bollinger bands as of every day's end and the change of their width."""
+    return replay.band_width_history(valid_ticks(spark, tables_dir))
+
+
 def daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20-tick recent trend of each symbol as of the end of each day it ticked."""
     return replay.daily_trend(valid_ticks(spark, tables_dir))

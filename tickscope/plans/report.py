@@ -147,21 +147,64 @@ TREND_SCHEMA = (
 
 def read_back(spark: SparkSession, live_root: str, report_root: str) -> DataFrame:
     """What the dashboard serves: the newest complete live snapshot merged
-    with the newest complete report, one row per symbol, with
-    ``batch_status`` ``ok`` or ``no_batch_data``."""
+    with the newest complete report, one row per symbol of either, with
+    ``batch_status`` ``ok`` or ``no_batch_data``. Live columns are null for
+    symbols that only the report knows, and the other way round."""
     feeds = _read_or_empty(spark, live.latest_feeds_path(spark, live_root), live.FEEDS_SCHEMA)
     snapshot = feeds.where(F.col("kind") == live.SNAPSHOT).select(*live.FEED_COLUMNS[live.SNAPSHOT])
     run = latest_report(spark, report_root)
     status = F.lit("ok" if run else "no_batch_data").alias("batch_status")
-    cards = dashboard.overview(
-        snapshot,
-        _read_or_empty(spark, f"{run}/bands" if run else None, BANDS_SCHEMA),
-        _read_or_empty(spark, f"{run}/forecast" if run else None, FORECAST_SCHEMA),
-        _read_or_empty(spark, f"{run}/trend" if run else None, TREND_SCHEMA),
-    )
+    sections = [
+        _read_or_empty(spark, f"{run}/{name}" if run else None, schema)
+        for name, schema in (("bands", BANDS_SCHEMA), ("forecast", FORECAST_SCHEMA), ("trend", TREND_SCHEMA))
+    ]
+    symbols = snapshot.select("stock")
+    for section in sections:
+        symbols = symbols.union(section.select("stock"))
+    cards = dashboard.overview(symbols.distinct().join(snapshot, "stock", "left"), *sections)
     return cards.select("*", status)
 
 
+SERVED_SECTIONS = {"descriptive": "descriptive", "predictions": "forecast", "bollinger": "bands", "trends": "trend", "pairs": "correlation"}
+SERVED_SCHEMA = "batch_status string, run_time double, total_rows bigint, correlation_status string, rows_used bigint, " + ", ".join(
+    f"{name} bigint" for name in SERVED_SECTIONS
+)
+
+
+def served(spark: SparkSession, report_root: str) -> DataFrame:
+    """One row on the newest complete report: when it was made, how many ticks
+    it covers, its correlation status and the rows of every section.
+
+    Without a complete report ``batch_status`` is ``no_batch_data`` and the rest
+    is null; a missing or unreadable section counts as 0 rows.
+    """
+    run = latest_report(spark, report_root)
+    if run is None:
+        return spark.createDataFrame([("no_batch_data", *[None] * (3 + 1 + len(SERVED_SECTIONS)))], SERVED_SCHEMA)
+    made = _read_or_empty(spark, f"{run}/metadata", "run_time double, total_rows bigint").agg(
+        F.first("run_time").alias("run_time"), F.first("total_rows").alias("total_rows")
+    )
+    overlap = _read_or_empty(spark, f"{run}/correlation_status", "status string, rows_used bigint")
+    sizes = [
+        _read_or_empty(spark, f"{run}/{section}", "pair string" if section == "correlation" else "stock string")
+        .select(F.count(F.lit(1))).scalar().alias(name)
+        for name, section in SERVED_SECTIONS.items()
+    ]
+    return made.select(
+        F.lit("ok").alias("batch_status"), "run_time", "total_rows",
+        overlap.select(F.first("status")).scalar().alias("correlation_status"),
+        overlap.select(F.first("rows_used")).scalar().alias("rows_used"),
+        *sizes,
+    )
+
+
+def served_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Make a report of the whole archive and say what is served from it."""
+    root = run_folder(spark, "served-report")
+    run_report(valid_ticks(spark, tables_dir), root)
+    return served(spark, root)
+
+
 def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live pipeline and a report over the tables, then read both
     back as the dashboard would."""

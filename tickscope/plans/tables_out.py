@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.operators import quality
+from tickscope.operators import consolidation, quality
 from tickscope.operators.descriptive import utc_day
 from tickscope.session import run_folder
 from tickscope.functions.validity import VALID_TICK_SQL
-from tickscope.sources.tables import valid_ticks
+from tickscope.sources import csv_history, messages
+from tickscope.sources.tables import history_csv, instruments, tick_log, tick_messages, valid_ticks
 
 CLEAN_SCHEMA = "seq bigint, stock string, price double, timestamp double"
 BY_DAY_SCHEMA = "seq bigint, stock string, price double, timestamp double, day date"
@@ -61,6 +62,35 @@ def read_days(spark: SparkSession, folder: str, first: str, last: str) -> DataFr
     return spark.read.schema(BY_DAY_SCHEMA).parquet(folder).where(F.col("day").between(first, last))
 
 
+def rejected_rows(lines: DataFrame, log: DataFrame, records: DataFrame) -> DataFrame:
+    """Rows of the three sources that are no valid ticks: their source, where
+    they are in it, the reason and their content as bytes."""
+    bad_lines = csv_history.bad_lines(lines).select(
+        F.lit("csv").alias("source"), F.concat_ws(":", "file", "line_no").alias("position"), "reason", F.encode("line", "UTF-8").alias("content")
+    )
+    bad_ticks = quality.tick_validity(log).where("reason <> 'ok'").select(
+        F.lit("log"), F.col("seq").cast("string"), "reason", F.lit(None).cast("binary")
+    )
+    bad_records = messages.quarantine(records).select(F.lit("stream"), F.concat_ws(":", "partition", "offset"), "reason", "value")
+    return bad_lines.union(bad_ticks).union(bad_records)
+
+
+def history_consolidation(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Merge archived CSV lines, tick archive and recorded stream into one
+    history table (``output``/history), with rejected rows beside it
+    (``output``/rejected); returns the history."""
+    target = output or run_folder(spark, "consolidated")
+    lines, log, records = history_csv(spark, tables_dir), tick_log(spark, tables_dir), tick_messages(spark, tables_dir)
+    sources = {
+        "csv": csv_history.good_ticks(lines),
+        "log": valid_ticks(spark, tables_dir),
+        "stream": messages.decode(records).where("valid"),
+    }
+    consolidation.consolidate(sources, instruments(spark, tables_dir)).write.parquet(f"{target}/history")
+    rejected_rows(lines, log, records).write.parquet(f"{target}/rejected")
+    return spark.read.parquet(f"{target}/history")
+
+
 ARCHIVE_BY_DAY_SQL = f"""
 SELECT seq, stock, price, timestamp, DATE '1970-01-01' + CAST(floor(timestamp / 86400.0) AS INTEGER) AS day
 FROM tick_log WHERE {VALID_TICK_SQL}

@@ -28,8 +28,10 @@ HEADER = "stock,price,timestamp"
 BOM = "\ufeff"
 # A decimal number, optionally signed, with an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A double-quoted CSV field, with doubled quotes inside.
-QUOTED_FIELD_PATTERN = r'"([^"]|"")*"'
+# A double-quoted CSV field, with doubled quotes inside; a quote opens a field
+# only at its start, and one that is never closed runs to the end of the line.
+QUOTED_FIELD_PATTERN = r'(^|,)"[^"]*(?:""[^"]*)*"'
+UNCLOSED_FIELD_PATTERN = r'(?s)(^|,)".*$'
 FIELD_SCHEMA = "f0 string, f1 string, f2 string"
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -56,7 +58,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line instead of once per rule that reads them.
     """
     text = _clean_text()
-    unquoted = F.regexp_replace(F.col("_text"), QUOTED_FIELD_PATTERN, "")
+    unquoted = F.regexp_replace(F.regexp_replace("_text", QUOTED_FIELD_PATTERN, "$1"), UNCLOSED_FIELD_PATTERN, "$1")
     parsed = (
         lines.withColumn("_text", text)
         .withColumn("_fields", F.from_csv(F.col("_text"), FIELD_SCHEMA, CSV_OPTIONS))

@@ -45,13 +45,16 @@ def _staged_decode(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         .withColumn("_parsed", F.when(F.size("_values") == 1, F.get("_values", F.lit(0))))
         .withColumn("_stock_type", F.schema_of_variant(F.col("_parsed.stock")))
     )
-    scalar_stock = (F.col("_stock_type") == "STRING") | F.col("_stock_type").rlike(
-        "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+    number = F.col("_stock_type").rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
+    # The parsers forget how a number was written.
+    written = F.nullif(F.regexp_extract("_text", r'"stock"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1), F.lit(""))
+    stock = F.when(F.col("_stock_type") == "STRING", F.col("_parsed.stock").cast("string")).when(
+        number, F.coalesce(written, F.col("_parsed.stock").cast("string"))
     )
     return staged.select(
         *keep,
         "_text",
-        F.when(F.col("_utf8") & scalar_stock, F.col("_parsed.stock").cast("string")).alias("stock"),
+        F.when(F.col("_utf8"), stock).alias("stock"),
         _number("price").alias("price"),
         _number("timestamp").alias("timestamp"),
         (F.col("_utf8") & F.col("_parsed").isNotNull()).alias("_object"),
