@@ -50,3 +50,23 @@ def test_timestamp_beyond_the_calendar(spark):
     days = {r.day: r["count"] for r in descriptive.daily_descriptive(df).collect()}
     assert len(days) == 2 and days[None] == 1
     assert replay.end_of_day_snapshot(df).count() == 1
+
+
+def test_episodes_do_not_depend_on_where_hours_end(spark):
+    flat = [("A", 100 + (t % 3) / 10, t) for t in range(40)]
+    up, down, after = [("A", 110, 40), ("A", 111, 41), ("A", 112, 42)], [("A", 60, 43)], [("A", 100, t) for t in range(44, 50)]
+    df = ticks(spark, [*flat, *up, *down, *after, ("A", 180, 50)])
+    whole = replay.anomaly_episodes(df).orderBy("first_seq").collect()
+    assert [(r.first_seq, r.started, r.ended, r.ticks, r.peak_z > 0, r.ongoing) for r in whole] == [
+        (40, 40, 42, 3, True, False), (43, 43, 43, 1, False, False), (50, 50, 50, 1, True, True)
+    ]
+    for seconds in (1, 2, 7):
+        assert replay.anomaly_episodes(df, seconds).orderBy("first_seq").collect() == whole
+
+
+def test_correlation_reads_the_ticks_twice(spark, small_dir):
+    from tickscope.plans import history
+
+    for job in (history.correlation_pairs, history.sector_correlation, history.listed_correlation_daily, history.correlation_status):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [seq") <= (3 if job is history.correlation_status else 2), job.__name__

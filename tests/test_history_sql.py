@@ -4,8 +4,9 @@ table copy with nulls, repeated rows and repeated keys."""
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql, tables_dir
+from conftest import assert_matches_sql, run_sql, tables_dir
 
+from tickscope.operators import correlation
 from tickscope.plans import history as h
 
 CASES = [
@@ -20,6 +21,7 @@ CASES = [
     (h.late_ticks, h.LATE_TICKS_SQL, ["seq"]),
     (h.unknown_symbol_ticks, h.UNKNOWN_SYMBOL_TICKS_SQL, ["stock"]),
     (h.symbol_activity, h.SYMBOL_ACTIVITY_SQL, ["symbol"]),
+    (h.tick_index, h.TICK_INDEX_SQL, ["stock", "tick_index"]),
     (h.recent_ticks, h.RECENT_TICKS_SQL, ["stock", "recency"]),
     (h.recent_trend, h.RECENT_TREND_SQL, ["stock"]),
     (h.bollinger_bands, h.BOLLINGER_BANDS_SQL, ["stock"]),
@@ -49,10 +51,21 @@ CASES = [
     (h.correlation_rolling, h.CORRELATION_ROLLING_SQL, ["day", "stock_a", "stock_b"]),
     (h.daily_trend, h.DAILY_TREND_SQL, ["day", "stock"]),
     (h.anomaly_replay, h.ANOMALY_REPLAY_SQL, ["seq"]),
+    (h.anomaly_episodes, h.ANOMALY_EPISODES_SQL, ["stock", "first_seq"]),
+    (h.forecast_track_record, h.FORECAST_TRACK_RECORD_SQL, ["day", "stock"]),
     (h.listed_correlation_daily, h.LISTED_CORRELATION_DAILY_SQL, ["stock_a", "stock_b"]),
 ]
 
 
+def test_price_matrix_holds_every_listed_symbol(spark):
+    d = tables_dir("sf0.001")
+    rows = h.aligned_price_matrix(spark, d).toPandas().set_index("bucket")
+    means = run_sql(d, correlation.bucket_prices_sql(h.LISTED_TICKS_SQL, h.DAY_SECONDS)).pivot(index="bucket", columns="stock", values="mean_price")
+    expected = means.dropna()
+    assert len(rows) == len(expected) and len(rows.columns) == 48
+    assert abs(rows.loc[expected.index, expected.columns] - expected).max().max() < 1e-9 if len(expected) else True
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, name, job, sql, keys):

@@ -10,9 +10,9 @@ from conftest import assert_same, tables_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tickscope.operators import running
+from tickscope.operators import forecast, running, trend
 from tickscope.plans import messages as message_jobs
-from tickscope.plans import streams
+from tickscope.plans import report, streams
 from tickscope.sources import messages
 from tickscope.streaming import csv_files as csv_stream
 from tickscope.streaming import live, outputs, side_outputs
@@ -75,11 +75,58 @@ def test_quarantine_stream_equals_batch(spark):
     assert_same(got, expected, ["partition", "offset"])
 
 
-def test_band_signals_cover_valid_records(spark):
+def test_band_signals(spark):
+    landing, out = tempfile.mkdtemp(prefix="signals-in-"), tempfile.mkdtemp(prefix="signals-out-")
+    _record_file(spark, landing, "tick_messages_0.parquet", [(0, 1.0, 99.0), (1, 2.0, 101.5), (2, 3.0, 102.5), (3, 4.0, 97.5)])
+    bands = spark.createDataFrame([("S", 102.0, 98.0), ("T", 1.0, 0.0)], "stock string, upper_band double, lower_band double")
+    side_outputs.start_band_signals(live.record_stream(spark, landing), bands, f"{out}/signals", f"{out}/checkpoint", {"availableNow": True}).awaitTermination()
+    signals = {r["offset"]: r["signal"] for r in spark.read.parquet(f"{out}/signals").collect()}
+    assert signals == {0: "WITHIN_BANDS", 1: "WITHIN_BANDS", 2: "BREAKOUT_UP", 3: "BREAKOUT_DOWN"}
+
+
+def test_price_bars_count_late_and_resumed_ticks_once(spark):
+    landing, root = tempfile.mkdtemp(prefix="bars-in-"), tempfile.mkdtemp(prefix="bars-")
+
+    def catch_up():
+        stream = live.record_stream(spark, landing, max_files_per_trigger=1)
+        side_outputs.start_price_bars(stream, root, trigger={"availableNow": True}).awaitTermination()
+        return {r.bar_start: (r.open, r.high, r.low, r.close, r.ticks) for r in side_outputs.read_price_bars(spark, root).collect()}
+
+    assert side_outputs.read_price_bars(spark, root).count() == 0
+    _record_file(spark, landing, "tick_messages_0.parquet", [(0, 70.0, 5.0), (1, 1e12, 1.0), (2, -1.0, 8.0)])
+    _record_file(spark, landing, "tick_messages_1.parquet", [(3, 119.9, 7.0), (4, 120.0, 6.0)])
+    assert catch_up() == {60.0: (5, 7, 5, 7, 2), 120.0: (6, 6, 6, 6, 1), 999999999960.0: (1, 1, 1, 1, 1), -60.0: (8, 8, 8, 8, 1)}
+    _record_file(spark, landing, "tick_messages_2.parquet", [(5, 60.0, 9.0), (6, 119.9, 4.0)])
+    assert catch_up()[60.0] == (9, 9, 4, 4, 4)
+
+
+def test_live_feeds_hold_the_right_rows(spark):
+    """Alerts, movers and anomaly events against the snapshot they come from."""
+    d = tables_dir("sf0.001")
+    snapshot = batch_snapshot(message_jobs.tick_messages(spark, d)).toPandas()
+    moved = snapshot[snapshot.max_price > snapshot.min_price]
+    expected = {(s, "SESSION_HIGH") for s in moved[moved.current_price == moved.max_price].stock}
+    expected |= {(s, "SESSION_LOW") for s in moved[moved.current_price == moved.min_price].stock}
+    flagged = snapshot[snapshot.is_anomaly]
+    expected |= {(s, "ANOMALY") for s in flagged.stock}
+    assert {(r.stock, r.alert_type) for r in streams.stream_alerts(spark, d).collect()} == expected
+    movers = snapshot.sort_values(["momentum", "stock"], ascending=[False, True]).head(3)
+    assert [r.stock for r in streams.stream_top_movers(spark, d).orderBy("rank").collect()] == movers.stock.tolist()
+    events = {(r.stock, r.z_score) for r in streams.stream_anomaly_events(spark, d).collect()}
+    assert events == set(zip(flagged.stock, flagged.z_score))
+
+
+def test_whole_platform_equals_its_parts(spark):
     d = tables_dir("sf0.001")
-    signals = streams.stream_band_signals(spark, d)
-    assert signals.where("signal NOT IN ('BREAKOUT_UP', 'BREAKOUT_DOWN', 'WITHIN_BANDS')").count() == 0
-    assert signals.select("partition", "offset").distinct().count() == signals.count()
+    cards = report.stream_to_dashboard(spark, d).toPandas()
+    records = message_jobs.tick_messages(spark, d)
+    snapshot = batch_snapshot(records).select("stock", "current_price", "total_ticks", "z_score").toPandas()
+    assert_same(cards[list(snapshot.columns)], snapshot, ["stock"])
+    archived = live.archive_rows(records).withColumn("seq", F.col("price"))
+    fits = forecast.price_forecast(archived).select("stock", "predicted_next", "r2", "rmse", "model_status").toPandas()
+    assert_same(cards[list(fits.columns)], fits, ["stock"])
+    slopes = trend.recent_trend(archived).select("stock", "slope", F.col("trend").alias("slope_trend")).toPandas()
+    assert_same(cards[list(slopes.columns)], slopes, ["stock"])
 
 
 def test_csv_stream_equals_batch(spark):
@@ -99,10 +146,6 @@ def test_csv_stream_equals_batch(spark):
     assert bad == csv_history.bad_lines(lines).count()
 
 
-def test_side_outputs_module_exports():
-    assert callable(side_outputs.band_signals)
-
-
 def _record_file(spark, folder, name, rows):
     """One Parquet file of made-up stream records built from (offset, timestamp, price)."""
     import json as _json

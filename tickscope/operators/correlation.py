@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickscope.functions.labels import ZERO_CORRELATION, correlation_direction, correlation_strength
@@ -53,27 +53,27 @@ def _symbol_count(ticks: DataFrame):
     return ticks.select(F.count_distinct("stock")).scalar()
 
 
-def complete_from_prices(prices: DataFrame) -> DataFrame:
-    """Complete buckets from a ``bucket_prices`` table: the number of symbols
-    is a scalar subquery over that (already aggregated) table."""
-    k = _symbol_count(prices)
-    per_bucket = prices.groupBy("bucket").agg(F.count(F.lit(1)).alias("symbols"))
-    return per_bucket.where((F.col("symbols") == k) & (k >= MIN_SYMBOLS)).select("bucket", "symbols")
-
-
 def complete_buckets(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
     """Buckets in which every symbol of the input has a tick."""
-    return complete_from_prices(bucket_prices(restrict(ticks, symbols), width))
+    ticks = restrict(ticks, symbols)
+    k = _symbol_count(ticks)
+    per_bucket = bucket_prices(ticks, width).groupBy("bucket").agg(F.count(F.lit(1)).alias("symbols"))
+    return per_bucket.where((F.col("symbols") == k) & (F.col("symbols") >= MIN_SYMBOLS))
 
 
 def complete_bucket_prices(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
-    prices = bucket_prices(restrict(ticks, symbols), width)
-    return prices.join(complete_from_prices(prices), "bucket", "left_semi")
+    """The ``bucket_prices`` rows of complete buckets: one pass over the ticks
+    for the means, and one over their symbols for how many there are."""
+    ticks = restrict(ticks, symbols)
+    k = _symbol_count(ticks)
+    ticked = F.count(F.lit(1)).over(Window.partitionBy("bucket"))
+    prices = bucket_prices(ticks, width).withColumn("_symbols", ticked)
+    return prices.where((F.col("_symbols") == k) & (F.col("_symbols") >= MIN_SYMBOLS)).drop("_symbols")
 
 
-def pairs_from_prices(prices: DataFrame) -> DataFrame:
-    """Aligned pairs from a ``bucket_prices`` table."""
-    kept = prices.join(complete_from_prices(prices), "bucket", "left_semi").select("bucket", "stock", "mean_price")
+def aligned_pairs(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
+    """Both bucket means side by side for every pair a < b and complete bucket."""
+    kept = complete_bucket_prices(ticks, width, symbols).select("bucket", "stock", "mean_price")
     a = kept.select("bucket", F.col("stock").alias("stock_a"), F.col("mean_price").alias("price_a"))
     b = kept.select("bucket", F.col("stock").alias("stock_b"), F.col("mean_price").alias("price_b"))
     return a.join(b, "bucket").where(F.col("stock_a") < F.col("stock_b")).select(
@@ -81,10 +81,9 @@ def pairs_from_prices(prices: DataFrame) -> DataFrame:
     )
 
 
-def status_from_prices(prices: DataFrame) -> DataFrame:
-    """Exactly one status row from a ``bucket_prices`` table."""
-    k = _symbol_count(prices)
-    used = complete_from_prices(prices).agg(F.count(F.lit(1)).cast("bigint").alias("rows_used"))
+def status_from_complete(complete: DataFrame, k: Column) -> DataFrame:
+    """Exactly one status row from the ``complete_bucket_prices`` of ``k`` symbols."""
+    used = complete.agg(F.count_distinct("bucket").alias("rows_used"))
     status = (
         F.when(k < MIN_SYMBOLS, F.lit("insufficient_symbols"))
         .when(F.col("rows_used") < MIN_OVERLAP, F.lit("insufficient_overlap"))
@@ -93,11 +92,6 @@ def status_from_prices(prices: DataFrame) -> DataFrame:
     return used.select(status.alias("status"), "rows_used")
 
 
-def aligned_pairs(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
-    """Both bucket means side by side for every pair a < b and complete bucket."""
-    return pairs_from_prices(bucket_prices(restrict(ticks, symbols), width))
-
-
 PAIR_SUMS_SCHEMA = "stock_a string, stock_b string, n bigint, sa double, sb double, sab double, saa double, sbb double"
 
 
@@ -143,13 +137,11 @@ def pair_correlations_from_prices(prices: DataFrame, keys: tuple[str, ...] = (),
                 })
 
     # Bucket means of one price differ by rounding alone: such a series is constant.
-    spread = F.max("mean_price") - F.min("mean_price")
-    anchors = prices.groupBy(*group, "stock").agg(
-        F.min_by("mean_price", "bucket").alias("_anchor"),
-        (spread > 1e-13 * F.max(F.abs("mean_price"))).alias("_varies"),
-    )
+    series = Window.partitionBy(*group, "stock")
+    spread = F.max("mean_price").over(series) - F.min("mean_price").over(series)
     wide = (
-        prices.join(anchors, [*group, "stock"])
+        prices.withColumn("_anchor", F.min_by("mean_price", "bucket").over(series))
+        .withColumn("_varies", spread > 1e-13 * F.max(F.abs("mean_price")).over(series))
         .withColumn("_dev", F.when(F.col("_varies"), F.col("mean_price") - F.col("_anchor")).otherwise(F.lit(0.0)))
         .groupBy(*group, "bucket")
         .agg(F.sort_array(F.collect_list(F.struct("stock", "_dev"))).alias("_cells"))
@@ -189,14 +181,15 @@ def correlation_pairs(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols:
 def correlation_status(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
     """Exactly one row: whether correlation could be computed and from how
     many complete buckets."""
-    return status_from_prices(bucket_prices(restrict(ticks, symbols), width))
+    ticks = restrict(ticks, symbols)
+    return status_from_complete(complete_bucket_prices(ticks, width), _symbol_count(ticks))
 
 
-def aligned_price_matrix(ticks: DataFrame, width: float = BUCKET_SECONDS, symbols: Iterable[str] | None = None) -> DataFrame:
-    """Wide form: one row per complete bucket, one column per symbol holding
-    its bucket-mean price, symbols in binary order."""
-    prices = complete_bucket_prices(ticks, width, symbols)
-    return prices.groupBy("bucket").pivot("stock").agg(F.first("mean_price"))
+def aligned_price_matrix(ticks: DataFrame, symbols: Iterable[str], width: float = BUCKET_SECONDS) -> DataFrame:
+    """Wide form: one row per bucket in which all of ``symbols`` that tick at
+    all have ticked, and one column per symbol holding its bucket-mean price."""
+    symbols = list(symbols)
+    return complete_bucket_prices(ticks, width, symbols).groupBy("bucket").pivot("stock", symbols).agg(F.first("mean_price"))
 
 
 def sector_correlation(ticks: DataFrame, instruments: DataFrame, width: float = 3600.0) -> DataFrame:
@@ -206,10 +199,9 @@ def sector_correlation(ticks: DataFrame, instruments: DataFrame, width: float =
     t = ticks.join(listed, "stock")
     bucket = (F.col("timestamp") / F.lit(float(width))).cast("bigint")
     prices = t.groupBy("sector", bucket.alias("bucket"), "stock").agg(F.avg("price").alias("mean_price"))
-    k = prices.groupBy("sector").agg(F.count_distinct("stock").alias("k"))
-    per_bucket = prices.groupBy("sector", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    complete = per_bucket.join(k, "sector").where((F.col("n") == F.col("k")) & (F.col("k") >= MIN_SYMBOLS))
-    kept = prices.join(complete.select("sector", "bucket"), ["sector", "bucket"], "left_semi")
+    k = t.groupBy("sector").agg(F.count_distinct("stock").alias("k"))
+    ticked = F.count(F.lit(1)).over(Window.partitionBy("sector", "bucket"))
+    kept = prices.withColumn("n", ticked).join(k, "sector").where((F.col("n") == F.col("k")) & (F.col("k") >= MIN_SYMBOLS))
     return pair_correlations_from_prices(kept, keys=("sector",)).select(
         "sector", "stock_a", "stock_b", "correlation", "strength", "direction", "rows_used"
     )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickscope.functions.rounding import r4, r4_sql
 from tickscope.functions.validity import TICK_ORDER
+from tickscope.operators.descriptive import utc_day
 from tickscope.operators.ordering import CHUNK_SECONDS, with_tick_index
 
 RIDGE_LAMBDA = 0.01
@@ -181,6 +182,74 @@ def forecast_backtest(ticks: DataFrame, lam: float = RIDGE_LAMBDA, holdout: int
     return scored.select("stock", "step", "actual", "predicted", r4(F.abs(F.col("actual") - F.col("predicted"))).alias("abs_error"))
 
 
+def forecast_track_record(ticks: DataFrame, lam: float = RIDGE_LAMBDA, min_ticks: int = MIN_FORECAST_TICKS,
+                          steps: int = FORECAST_STEPS, chunk_seconds: float = 3600.0) -> DataFrame:
+    """Error of the forecast as it stood at the end of every UTC day, against
+    the up to ``steps`` ticks that followed, beside repeating the last price.
+
+    Moments are taken per (symbol, hour) and added up along the symbol's
+    hours, so no task sorts more than an hour of a symbol. The next ticks of a
+    day are among the first ones of the ``steps`` following days with ticks.
+    """
+    t = ticks.withColumn("day", utc_day()).where(F.col("day").isNotNull()).withColumn("_chunk", F.floor(F.col("timestamp") / chunk_seconds))
+    rank = F.row_number().over(Window.partitionBy("stock", "day", "_chunk").orderBy(*TICK_ORDER))
+    size = F.count(F.lit(1))
+    chunks = t.withColumn("_r", (rank - 1).cast("double")).groupBy("stock", "day", "_chunk").agg(
+        size.alias("nc"),
+        F.avg("price").alias("yc"),
+        (F.covar_pop("_r", "price") * size).alias("cc"),
+        (F.var_pop("price") * size).alias("mc"),
+        F.min("price").alias("lo"),
+        F.max("price").alias("hi"),
+        F.max_by("price", "_r").alias("last"),
+    )
+    along = Window.partitionBy("stock").orderBy("_chunk")
+    upto = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Prices count as deviations from the symbol's first hour, which keeps the sums small.
+    placed = (
+        chunks.withColumn("n", F.sum("nc").over(upto))
+        .withColumn("ref", F.first("yc").over(along))
+        .withColumn("dy", F.col("yc") - F.col("ref"))
+        .withColumn("xc", F.col("n") - F.col("nc") + (F.col("nc") - 1) / 2.0)
+    )
+    so_far = placed.select(
+        "stock", "day", "last", "n", "ref", F.lead("day").over(along).alias("next_day"),
+        F.sum(F.col("nc") * F.col("dy")).over(upto).alias("sy"),
+        F.sum(F.col("mc") + F.col("nc") * F.col("dy") * F.col("dy")).over(upto).alias("syy"),
+        F.sum(F.col("cc") + F.col("nc") * F.col("xc") * F.col("dy")).over(upto).alias("sxy"),
+        F.min("lo").over(upto).alias("lo"),
+        F.max("hi").over(upto).alias("hi"),
+    )
+    ends = so_far.where(F.col("next_day").isNull() | (F.col("next_day") > F.col("day")))
+    n, varies = F.col("n").cast("double"), F.col("lo") < F.col("hi")
+    mean = F.col("sy") / n
+    moments = ends.select(
+        "stock", "day", "last", "n",
+        F.row_number().over(Window.partitionBy("stock").orderBy("day")).alias("idx"),
+        ((n - 1) / 2.0).alias("mx"),
+        F.when(varies, F.col("ref") + mean).otherwise(F.col("lo")).alias("my"),
+        F.when(varies, F.col("sxy") / n - (n - 1) / 2.0 * mean).otherwise(F.lit(0.0)).alias("cxy"),
+        ((n * n - 1) / 12.0).alias("vx"),
+        F.when(varies, F.greatest(F.lit(0.0), F.col("syy") / n - mean * mean)).otherwise(F.lit(0.0)).alias("vy"),
+    )
+    fits = ridge_from_moments(moments, lam)
+    # A tick that is r-th on its day is r-th after the day before, and further
+    # after earlier days by the ticks in between.
+    opening = Window.partitionBy("stock", "day").orderBy(*TICK_ORDER)
+    first = t.withColumn("r", F.row_number().over(opening)).where(F.col("r") <= steps).select("stock", "day", "price", "r")
+    started = first.join(fits.select("stock", "day", "idx", F.coalesce(F.lag("n").over(Window.partitionBy("stock").orderBy("day")), F.lit(0)).alias("before")), ["stock", "day"])
+    later = started.select("stock", "price", (F.col("before") + F.col("r")).alias("position"), "idx", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("back"))
+    later = later.select("stock", "price", "position", (F.col("idx") - F.col("back")).alias("idx"))
+    step = F.col("position") - F.col("n")
+    judged = fits.where(F.col("n") >= min_ticks).join(later, ["stock", "idx"]).where(step <= steps)
+    predicted = r4(F.col("intercept") + F.col("slope") * (F.col("position") - 1).cast("double"))
+    return judged.groupBy("day", "stock").agg(
+        size.cast("int").alias("steps"),
+        F.avg(F.abs(F.col("price") - predicted)).alias("mae"),
+        F.avg(F.abs(F.col("price") - F.col("last"))).alias("naive_mae"),
+    )
+
+
 # --- SQL twins -------------------------------------------------------------
 
 def _moments_sql(indexed_sql: str) -> str:
@@ -249,3 +318,22 @@ t AS (SELECT stock, (x - (cnt - {BACKTEST_HOLDOUT}) + 1)::INTEGER AS step, x, pr
 p AS (SELECT t.stock, step, actual, {r4_sql('(intercept + slope * x)')} AS predicted FROM t JOIN fit USING (stock))
 SELECT stock, step, actual, predicted, {r4_sql('abs(actual - predicted)')} AS abs_error FROM p
 """
+
+
+def forecast_track_record_sql(ticks_sql: str) -> str:
+    as_of = f"""
+SELECT d.day, i.stock, i.x, i.price
+FROM (SELECT DISTINCT stock, day FROM i) d JOIN i ON i.stock = d.stock AND i.day <= d.day
+"""
+    keyed = _moments_sql(as_of).replace("SELECT stock,", "SELECT day, stock,").replace("GROUP BY stock", "GROUP BY day, stock")
+    return f"""
+WITH v AS (SELECT * FROM ({ticks_sql}) WHERE floor(timestamp / 86400.0) BETWEEN -719162 AND 2932896),
+i AS (SELECT *, DATE '1970-01-01' + CAST(floor(timestamp / 86400.0) AS INTEGER) AS day FROM ({_indexed_sql("SELECT * FROM v")})),
+fit AS ({_fit_sql(keyed)}),
+p AS (SELECT f.day, f.stock, i.price, {r4_sql('(intercept + slope * i.x)')} AS predicted, l.price AS last
+      FROM fit f JOIN i ON i.stock = f.stock AND i.x BETWEEN f.n AND f.n + {FORECAST_STEPS - 1}
+      JOIN i l ON l.stock = f.stock AND l.x = f.n - 1
+      WHERE f.n >= {MIN_FORECAST_TICKS})
+SELECT day, stock, count(*)::INTEGER AS steps, avg(abs(price - predicted)) AS mae, avg(abs(price - last)) AS naive_mae
+FROM p GROUP BY day, stock
+"""

@@ -18,6 +18,7 @@ from tickscope.operators import bands, correlation, dashboard, descriptive, fore
 from tickscope.plans.report import batch_report_sql
 from tickscope.sources.tables import instruments, tick_log, valid_ticks
 
+DAY_SECONDS = 86400.0
 VALID_TICK_LOG_SQL = f"SELECT seq, stock, price, timestamp FROM tick_log WHERE {VALID_TICK_SQL}"
 
 # --- live statistics -------------------------------------------------------
@@ -183,6 +184,7 @@ RIDGE_FIT_SQL = forecast.ridge_fit_sql(VALID_TICK_LOG_SQL)
 PRICE_FORECAST_SQL = forecast.price_forecast_sql(VALID_TICK_LOG_SQL)
 FORECAST_STEPS_SQL = forecast.forecast_steps_sql(VALID_TICK_LOG_SQL)
 FORECAST_BACKTEST_SQL = forecast.forecast_backtest_sql(VALID_TICK_LOG_SQL)
+FORECAST_TRACK_RECORD_SQL = forecast.forecast_track_record_sql(VALID_TICK_LOG_SQL)
 
 
 def ridge_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,6 +207,11 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_backtest(valid_ticks(spark, tables_dir))
 
 
+def forecast_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every day's closing forecast was from the prices that followed."""
+    return forecast.forecast_track_record(valid_ticks(spark, tables_dir))
+
+
 # --- correlation -----------------------------------------------------------
 
 BUCKET_PRICES_SQL = correlation.bucket_prices_sql(VALID_TICK_LOG_SQL)
@@ -226,9 +233,10 @@ def complete_buckets(spark: SparkSession, tables_dir: str, width: float = correl
     return correlation.complete_buckets(valid_ticks(spark, tables_dir), width)
 
 
-def aligned_price_matrix(spark: SparkSession, tables_dir: str, width: float = correlation.BUCKET_SECONDS) -> DataFrame:
-    """One row per complete bucket, one column per symbol."""
-    return correlation.aligned_price_matrix(valid_ticks(spark, tables_dir), width)
+def aligned_price_matrix(spark: SparkSession, tables_dir: str, width: float = DAY_SECONDS) -> DataFrame:
+    """Daily mean prices of all listed instruments side by side, one column each."""
+    listed = [row.symbol for row in instruments(spark, tables_dir).select("symbol").orderBy("symbol").toLocalIterator()]
+    return correlation.aligned_price_matrix(valid_ticks(spark, tables_dir), listed, width)
 
 
 def aligned_pairs(spark: SparkSession, tables_dir: str, width: float = correlation.BUCKET_SECONDS) -> DataFrame:
@@ -314,6 +322,7 @@ def sector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 END_OF_DAY_SNAPSHOT_SQL = replay.end_of_day_snapshot_sql(VALID_TICK_LOG_SQL)
 DAILY_TREND_SQL = replay.daily_trend_sql(VALID_TICK_LOG_SQL)
 ANOMALY_REPLAY_SQL = replay.anomaly_replay_sql(VALID_TICK_LOG_SQL)
+ANOMALY_EPISODES_SQL = replay.anomaly_episodes_sql(VALID_TICK_LOG_SQL)
 SNAPSHOT_HISTORY_SQL = replay.snapshot_history_sql(VALID_TICK_LOG_SQL)
 BAND_WIDTH_HISTORY_SQL = replay.band_width_history_sql(VALID_TICK_LOG_SQL)
 
@@ -343,9 +352,12 @@ def anomaly_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.anomaly_replay(valid_ticks(spark, tables_dir))
 
 
-# --- correlation of listed instruments -------------------------------------
+def anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Excursions of the price that the live snapshot flagged, one row each."""
+    return replay.anomaly_episodes(valid_ticks(spark, tables_dir))
 
-DAY_SECONDS = 86400.0
+
+# --- correlation of listed instruments -------------------------------------
 
 LISTED_TICKS_SQL = f"{VALID_TICK_LOG_SQL} AND stock IN (SELECT symbol FROM instruments)"
 LISTED_CORRELATION_DAILY_SQL = correlation.correlation_pairs_sql(LISTED_TICKS_SQL, DAY_SECONDS)

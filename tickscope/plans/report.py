@@ -9,7 +9,7 @@ a reader never sees a partial report and a failed run is simply ignored.
 
 The raw ticks are never cached: at archive scale one more columnar scan is
 cheaper than materialising them. What the sections share is cached instead:
-the per-symbol aggregate and the bucket table, both small. The section jobs
+the per-symbol aggregate and the bucket means of complete buckets. The jobs
 are independent and are submitted together, so their stages share the
 cluster instead of queueing behind each other.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickscope.operators import bands, correlation, dashboard, descriptive, forecast, trend
 from tickscope.session import COMPLETE_MARKER, path_exists, run_folder, touch
-from tickscope.sources.tables import valid_ticks
+from tickscope.sources.tables import read_tick_archive, valid_ticks
 from tickscope.streaming import live
 
 MIN_REPORT_TICKS = 5
@@ -40,19 +40,19 @@ def run_report(ticks: DataFrame, report_root: str) -> DataFrame:
     ``report_root``; returns the one-row run summary.
 
     The descriptive, band and metadata sections come from one per-symbol
-    aggregate, and the correlation pairs and status from one bucket table;
-    both are small (bounded by symbols, and by symbols x buckets) and are
-    kept for the run, then released. Only scalars reach the driver (the tick
+    aggregate, and the correlation pairs and status from the means of complete
+    buckets; both are kept for the run, then released. Only scalars reach the driver (the tick
     total for the gate and the correlation status); the symbol list goes from
     the aggregate straight to the metadata output.
     """
     spark = ticks.sparkSession
     moments = descriptive.symbol_moments(ticks).persist()
-    prices = correlation.bucket_prices(ticks).persist()
+    complete = correlation.complete_bucket_prices(ticks).persist()
     meta = descriptive.metadata_from_moments(moments)
     try:
         total_job = POOL.submit(lambda: int(meta.select("total_rows").first()[0]))
-        status_row = correlation.status_from_prices(prices).first()
+        overlap = correlation.status_from_complete(complete, moments.select(F.count(F.lit(1))).scalar())
+        status_row = overlap.first()
         total = total_job.result()
         written = total >= MIN_REPORT_TICKS
         status = F.lit(status_row["status"]).alias("correlation_status")
@@ -66,7 +66,6 @@ def run_report(ticks: DataFrame, report_root: str) -> DataFrame:
         band_input = moments.select(
             "stock", F.col("mean").alias("avg_price"), F.col("std").alias("volatility"), "current_price"
         )
-        complete = prices.join(correlation.complete_from_prices(prices), "bucket", "left_semi")
         pairs = correlation.pair_correlations_from_prices(complete).select(*correlation.PAIR_COLUMNS)
         if status_row["status"] != "computed":
             # No complete overlap: the section is empty, so skip the pair work.
@@ -77,7 +76,7 @@ def run_report(ticks: DataFrame, report_root: str) -> DataFrame:
             "bands": bands.bands_from_stats(band_input),
             "trend": trend.recent_trend(ticks),
             "correlation": pairs,
-            "correlation_status": correlation.status_from_prices(prices),
+            "correlation_status": overlap,
             "metadata": meta.select(F.lit(time.time()).alias("run_time"), "total_rows", "stocks"),
         }
         # The sections are independent jobs; submitting them together lets
@@ -88,7 +87,7 @@ def run_report(ticks: DataFrame, report_root: str) -> DataFrame:
         touch(spark, f"{run}/{COMPLETE_MARKER}")
     finally:
         moments.unpersist()
-        prices.unpersist()
+        complete.unpersist()
     return spark.read.parquet(f"{run}/metadata").select(
         F.lit("written").alias("status"), "total_rows", "stocks", status, rows_used
     )
@@ -145,6 +144,14 @@ TREND_SCHEMA = (
 )
 
 
+def _card_sections(spark: SparkSession, run: str | None) -> list[DataFrame]:
+    """Bands, forecast and trend of a report run; empty tables without one."""
+    return [
+        _read_or_empty(spark, f"{run}/{name}" if run else None, schema)
+        for name, schema in (("bands", BANDS_SCHEMA), ("forecast", FORECAST_SCHEMA), ("trend", TREND_SCHEMA))
+    ]
+
+
 def read_back(spark: SparkSession, live_root: str, report_root: str) -> DataFrame:
     """What the dashboard serves: the newest complete live snapshot merged
     with the newest complete report, one row per symbol of either, with
@@ -154,10 +161,7 @@ def read_back(spark: SparkSession, live_root: str, report_root: str) -> DataFram
     snapshot = feeds.where(F.col("kind") == live.SNAPSHOT).select(*live.FEED_COLUMNS[live.SNAPSHOT])
     run = latest_report(spark, report_root)
     status = F.lit("ok" if run else "no_batch_data").alias("batch_status")
-    sections = [
-        _read_or_empty(spark, f"{run}/{name}" if run else None, schema)
-        for name, schema in (("bands", BANDS_SCHEMA), ("forecast", FORECAST_SCHEMA), ("trend", TREND_SCHEMA))
-    ]
+    sections = _card_sections(spark, run)
     symbols = snapshot.select("stock")
     for section in sections:
         symbols = symbols.union(section.select("stock"))
@@ -214,6 +218,30 @@ def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back(spark, job.root, f"{root}/report")
 
 
+PLATFORM_COLUMNS = [
+    "stock", "current_price", "avg_price", "total_ticks", "z_score", "is_anomaly", "momentum", "trend", "upper_band", "lower_band",
+    "signal", "predicted_next", "r2", "rmse", "model_status", "slope", "slope_trend",
+]
+
+
+def stream_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole platform over the record stream: the live snapshot, the tick
+    archive, a report on that archive alone, and the cards made of both.
+
+    Every card has its live figures; without a report the others are null.
+    """
+    root = run_folder(spark, "platform")
+    job = live.run_available(live.record_stream(spark, tables_dir), f"{root}/live")
+    run_report(read_tick_archive(spark, job.archive), f"{root}/report")
+    feeds = _read_or_empty(spark, live.latest_feeds_path(spark, job.root), live.FEEDS_SCHEMA)
+    cards = feeds.where(F.col("kind") == live.SNAPSHOT).select(*live.FEED_COLUMNS[live.SNAPSHOT])
+    bands_now, forecast_now, trend_now = _card_sections(spark, latest_report(spark, f"{root}/report"))
+    trend_now = trend_now.select("stock", "slope", F.col("trend").alias("slope_trend"))
+    for section in (bands_now.drop("current_price"), forecast_now, trend_now):
+        cards = cards.join(section, "stock", "left")
+    return cards.select(*PLATFORM_COLUMNS)
+
+
 def batch_report_sql(ticks_sql: str) -> str:
     """SQL twin of the run summary a report returns."""
     return f"""

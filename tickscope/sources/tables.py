@@ -46,11 +46,11 @@ def valid_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_tick_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a tick archive folder written by the live job (Parquet, or CSV
     files with a ``stock,price,timestamp`` header) with the fixed tick schema,
-    never inferring it. Archived ticks carry no arrival number, so ``seq`` is
-    null; tick order then falls back to timestamp alone."""
+    never inferring it. Archived ticks carry no arrival number, so ``seq``
+    holds the price: equal timestamps are ordered by ascending price."""
     reader = spark.read.schema(TICK_SCHEMA)
     df = reader.option("header", "true").option("mode", "PERMISSIVE").csv(path) if fmt == "csv" else reader.parquet(path)
-    return df.select(F.lit(None).cast("bigint").alias("seq"), "stock", "price", "timestamp")
+    return df.select(F.col("price").alias("seq"), "stock", "price", "timestamp")
 
 
 def instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
