@@ -39,11 +39,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of scarce languages and sources until the mixture has its
-    target weights; every document is read at least once."""
+    """Repeat documents of scarce languages and sources, and leave out some of
+    plentiful ones where repeating is not enough, so that languages have their
+    target weights."""
     plan = mixing.plan_mixture(docs, "doc_id", mixture_levels(), mixing.word_count("text"), LANGUAGE_WEIGHTS, max_epochs=2)
     mixed = mixing.mix(docs, plan, "doc_id", mixture_levels())
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))).select("row.*")
+    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

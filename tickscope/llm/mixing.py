@@ -10,6 +10,8 @@ whole epochs first, then the part of one more epoch that fits its budget.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,13 +29,24 @@ def word_count(text: str) -> Column:
 def leaf_weights(leaves: DataFrame, levels: Sequence[str], targets: Mapping[str, Mapping[str, float]], smoothing: float) -> DataFrame:
     """Add ``w1``, ``w2``, ... : each branch's share among its siblings.
 
-    A level named in ``targets`` has stated weights, and 1 for values not
-    stated; any other level weighs a branch by its tokens to the power of
-    ``smoothing``, so that small branches get more than their share."""
+    A level named in ``targets`` has stated weights. Values not stated, null
+    among them, keep the share of tokens they have beside the stated ones; if
+    none are stated, all weigh alike. Any other level weighs a branch by its
+    tokens to the power of ``smoothing``, so that small branches get more than
+    their share."""
     for depth, level in enumerate(levels, 1):
-        if level in targets:
-            stated = F.create_map(*[F.lit(x) for pair in targets[level].items() for x in pair])
-            weight = F.coalesce(F.try_element_at(stated, F.col(level)), F.lit(1.0))
+        if targets.get(level):
+            stated = F.create_map(*[F.lit(x) for value, w in targets[level].items() for x in (value, float(w))])
+            leaves = leaves.withColumn("stated", F.try_element_at(stated, F.col(level)))
+            siblings, branch = Window.partitionBy(*levels[: depth - 1]), F.sum("tokens").over(Window.partitionBy(*levels[:depth]))
+            leaves = leaves.withColumn("branch", branch)
+            held = F.sum(F.when(F.col("stated").isNotNull(), F.col("tokens"))).over(siblings)
+            # A branch's leaves add up to its weight.
+            given = F.sum(F.col("stated") * F.col("tokens") / F.col("branch")).over(siblings)
+            leaves = leaves.withColumn("per_token", F.coalesce(given / held, F.lit(1.0)))
+            weight = F.coalesce("stated", F.col("branch") * F.col("per_token"))
+        elif level in targets:
+            weight = F.lit(1.0)
         else:
             weight = F.pow(F.sum("tokens").over(Window.partitionBy(*levels[:depth])), F.lit(smoothing))
         leaves = leaves.withColumn(f"raw{depth}", weight)
@@ -41,19 +54,28 @@ def leaf_weights(leaves: DataFrame, levels: Sequence[str], targets: Mapping[str,
         per_branch = F.col(f"raw{depth}") / F.count("*").over(Window.partitionBy(*levels[:depth]))
         leaves = leaves.withColumn("part", per_branch)
         siblings = F.sum("part").over(Window.partitionBy(*levels[: depth - 1]))
-        leaves = leaves.withColumn(f"w{depth}", F.col(f"raw{depth}") / siblings).drop(f"raw{depth}", "part")
+        leaves = leaves.withColumn(f"w{depth}", F.col(f"raw{depth}") / siblings).drop(f"raw{depth}", "part", "stated", "branch", "per_token")
     return leaves
 
 
-def share_budget(leaves: DataFrame, levels: Sequence[str], budget: float | None, max_epochs: float) -> DataFrame:
-    """Add ``budget``, the tokens each leaf reads, at most ``max_epochs`` times
-    what it has. Without a total budget, the smallest one is used with which
-    weights alone give every leaf at least one epoch."""
-    path = F.lit(1.0)
-    for depth in range(1, len(levels) + 1):
-        path = path * F.col(f"w{depth}")
-    whole = F.max(F.col("tokens") / path).over(Window.partitionBy()) if budget is None else F.lit(float(budget))
-    leaves = leaves.withColumn("budget", whole)
+def fitting_budget(leaves: DataFrame, levels: Sequence[str], targets: Mapping[str, Mapping[str, float]], max_epochs: float) -> DataFrame:
+    """Add ``budget``, the smallest total with which every leaf is read once, but
+    no more than lets all branches of the levels in ``targets`` reach their
+    weights within ``max_epochs``; plentiful leaves are then read in part. It is
+    never less than all tokens, so a tiny branch that cannot reach its weight
+    does not shrink the mixture."""
+    everything = Window.partitionBy()
+    depth = max((i for i, level in enumerate(levels, 1) if level in targets), default=0)
+    weights = [F.col(f"w{i}") for i in range(1, len(levels) + 1)]
+    leaves = leaves.withColumn("branch", F.sum("tokens").over(Window.partitionBy(*levels[:depth])))
+    once = F.max(F.col("tokens") / reduce(mul, weights)).over(everything)
+    reached = F.min(F.col("branch") * max_epochs / reduce(mul, weights[:depth], F.lit(1.0))).over(everything)
+    return leaves.withColumn("budget", F.greatest(F.sum("tokens").over(everything), F.least(once, reached))).drop("branch")
+
+
+def share_budget(leaves: DataFrame, levels: Sequence[str], max_epochs: float) -> DataFrame:
+    """Replace the total ``budget`` by the tokens each leaf reads, at most
+    ``max_epochs`` times what it has."""
     for depth, level in enumerate(levels, 1):
         parent, weight = list(levels[: depth - 1]), f"w{depth}"
         branches = leaves.groupBy(*levels[:depth]).agg(
@@ -66,7 +88,7 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], budget: float | None,
         left = F.greatest(F.col("given") - F.coalesce(F.sum("room").over(before), F.lit(0.0)), F.lit(0.0))
         rest = F.sum("weight").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
         branches = branches.withColumn("rate", left / rest)
-        rate = F.min(F.when(F.col("rate") * F.col("weight") < F.col("room"), F.struct(F.col("room") / F.col("weight"), "rate")))
+        rate = F.min(F.when(F.col("rate") * F.col("weight") < F.col("room"), F.struct(F.col("room") / F.col("weight"), level, "rate")))
         branches = branches.withColumn("open", rate.over(Window.partitionBy(*parent)))
         got = F.when(F.col("open").isNull(), F.col("room")).otherwise(F.least("room", F.col("open.rate") * F.col("weight")))
         branches = branches.select(*[F.col(x).alias(f"_{x}") for x in levels[:depth]], got.alias("got"))
@@ -90,7 +112,9 @@ def plan_mixture(
     names = list(levels)
     rows = stored(documents.select(F.col(key).alias("key"), *[c.alias(n) for n, c in levels.items()], tokens.alias("size")), "mixture-rows")
     leaves = rows.groupBy(*names).agg(F.sum("size").alias("tokens")).where("tokens > 0")
-    leaves = share_budget(leaf_weights(leaves, names, targets, smoothing), names, budget, max_epochs)
+    leaves = leaf_weights(leaves, names, targets, smoothing)
+    leaves = fitting_budget(leaves, names, targets, max_epochs) if budget is None else leaves.withColumn("budget", F.lit(float(budget)))
+    leaves = share_budget(leaves, names, max_epochs)
     leaves = leaves.withColumn("epochs", F.floor(F.col("budget") / F.col("tokens") + 1e-9))
     leaves = stored(leaves.withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens")), "mixture-leaves")
     # The cut: find its bucket from bucket totals, then its row inside that bucket.
