@@ -90,18 +90,36 @@ def spaced(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, out
 
 
-def word_hashes(text: pa.Array, stem: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of the first ``stem`` letters of every lower-cased word (run
-    of letters), and the number of words in each text."""
+@lru_cache(maxsize=1)
+def unspaced() -> np.ndarray:
+    """Per code point, whether its script writes words without spaces between them."""
+    found = np.zeros(0x110000, bool)
+    # Thai and Lao, Myanmar, Khmer, kana, Chinese characters, narrow kana, rarer Chinese characters
+    for first, last in ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x323AF)):
+        found[first : last + 1] = True
+    return found
+
+
+def word_hashes(text: pa.Array, stem: int | None = None, split: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every lower-cased word (run of letters), and the number
+    of words in each text. With ``stem``, only so many first letters count. With
+    ``split``, scripts that do not space words have a word at every letter, made
+    of that letter and the next."""
     offsets, codes = spaced(text)
     lower = letters()[codes]
-    edges = np.diff((lower > 0).astype(np.int8), prepend=0)
+    single = (lower > 0) & unspaced()[codes] if split else np.zeros(len(codes), bool)
+    edges = np.diff(((lower > 0) & ~single).astype(np.int8), prepend=0)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    if single.any():
+        at = np.flatnonzero(single)
+        starts, ends = np.concatenate([starts, at]), np.concatenate([ends, at + 1 + single[at + 1]])
+        order = np.argsort(starts, kind="stable")
+        starts, ends = starts[order], ends[order]
     counts = np.diff(np.searchsorted(starts, offsets))
     if not len(starts):
         return np.zeros(0, np.uint64), counts
-    sizes = np.minimum(ends - starts, stem)
-    powers = np.multiply.accumulate(np.full(stem, 0x9E3779B97F4A7C15, np.uint64))
+    sizes = ends - starts if stem is None else np.minimum(ends - starts, stem)
+    powers = np.multiply.accumulate(np.full(sizes.max(), 0x9E3779B97F4A7C15, np.uint64))
     terms = lower[ranges(starts, sizes)] * powers[ranges(np.zeros(len(sizes), np.int64), sizes)]
     mixed = np.add.reduceat(terms, np.cumsum(sizes) - sizes)
     return mixed ^ (mixed >> np.uint64(32)), counts
