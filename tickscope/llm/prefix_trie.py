@@ -100,18 +100,22 @@ def _bit(value: str, number: int) -> Column:
 def subtree_totals(tree: DataFrame, totals: tuple[str, ...]) -> DataFrame:
     """Sum the columns ``totals`` of ``tree(node, parent, depth, ...)`` over the
     subtree of every node. The root's parent is null, and a child is deeper than
-    its parent."""
+    its parent.
+
+    A node also carries what was taken out between it and its parent (``passed``),
+    which goes to the parent together with its own total.
+    """
     left = tree.select("node", "parent", "depth", *totals, *[F.lit(0).cast("long").alias(f"{c}_passed") for c in totals])
     left, deepest = stored(left, "trie"), tree.agg(F.max("depth")).first()[0] or 0
     rounds = []
     while not left.isEmpty():
         bit = len(rounds) % max(1, deepest.bit_length())
-        children = left.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"), F.min("node").alias("child"), F.min("depth").alias("child_depth"))
+        children = left.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"), F.min("node").alias("child"), F.min("depth").alias("child_depth"), *[F.min(f"{c}_passed").alias(f"{c}_between") for c in totals])
         # No two neighbours leave a chain at once: the child's bit is set, the node's is not.
         lone = (F.col("children") == 1) & F.col("parent").isNotNull() & (_bit("depth", bit) == 0) & (_bit("child_depth", bit) == 1)
         state = stored(left.join(children, "node", "left").withColumn("leaves", F.coalesce(lone, F.lit(False))), "trie-round")
         out = state.where("leaves")
-        rest = state.where("not leaves").drop("child").join(out.select(F.col("child").alias("node"), F.col("parent").alias("above"), *[F.col(c).alias(f"{c}_more") for c in totals]), "node", "left")
+        rest = state.where("not leaves").drop("child").join(out.select(F.col("child").alias("node"), F.col("parent").alias("above"), *[(F.col(c) + F.col(f"{c}_passed")).alias(f"{c}_more") for c in totals]), "node", "left")
         passed = [(F.col(f"{c}_passed") + F.coalesce(f"{c}_more", F.lit(0))).alias(f"{c}_passed") for c in totals]
         rest = rest.select("node", F.coalesce("above", "parent").alias("parent"), "depth", "children", *totals, *passed)
         raked = rest.where("children is null").groupBy(F.col("parent").alias("node")).agg(*[F.sum(F.col(c) + F.col(f"{c}_passed")).alias(f"{c}_more") for c in totals])
@@ -123,7 +127,7 @@ def subtree_totals(tree: DataFrame, totals: tuple[str, ...]) -> DataFrame:
         found = state.where("children is null").select("node", *totals)
         known = found if known is None else known.unionByName(found)
         below = known.select(F.col("node").alias("child"), *[F.col(c).alias(f"{c}_below") for c in totals])
-        back = state.where("leaves").join(below, "child").select("node", *[(F.col(c) + F.col(f"{c}_below")).alias(c) for c in totals])
+        back = state.where("leaves").join(below, "child").select("node", *[(F.col(c) + F.col(f"{c}_between") + F.col(f"{c}_below")).alias(c) for c in totals])
         known = stored(known.unionByName(back), "trie-totals")
     return tree.select("node", *totals) if known is None else known
 
