@@ -49,10 +49,11 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     A prefix is known by 128 bits: the hashes of its turns with their positions,
     united by exclusive or. Taking out the last one gives the parent.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    content = turns.select("conv_id", "turn", role.alias("role"), F.xxhash64(text).alias("text"), F.xxhash64(F.lit("text"), text).alias("text2"), F.regexp_count(text, F.lit(WORD)).alias("words"))
-    placed = positions(content).withColumn("chunk", F.floor(F.col("position") / CHUNK))
-    placed = placed.select("conv_id", "chunk", "position", "words", F.xxhash64("position", "role", "text").alias("a"), F.xxhash64("role", "text2", "position").alias("b"))
+    filled = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+    placed = positions(filled).select(
+        "conv_id", F.floor(F.col("position") / CHUNK).alias("chunk"), "position", F.regexp_count("text", F.lit(WORD)).alias("words"),
+        F.xxhash64("position", "role", "text").alias("a"), F.xxhash64("text", "position", "role").alias("b"),
+    )
     along = Window.partitionBy("conv_id", "chunk").orderBy("position")
     earlier = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = placed.groupBy("conv_id", "chunk").agg(F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
