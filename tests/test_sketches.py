@@ -43,7 +43,7 @@ def test_aligned_matrix_matches_pairs(spark):
             rows.append((b * 3 + len(rows), s, base + b, 1700000001.0 + 5 * b))
     rows.append((999, "A", 9.0, 1700000001.0 + 5 * 7))  # made-up tick in a bucket only A has
     ticks = spark.createDataFrame(rows, "seq bigint, stock string, price double, timestamp double")
-    wide = correlation.aligned_price_matrix(ticks).orderBy("bucket").collect()
+    wide = correlation.aligned_price_matrix(ticks, ["A", "B", "C"]).orderBy("bucket").collect()
     assert [c for c in wide[0].asDict()] == ["bucket", "A", "B", "C"]
     assert len(wide) == 6
     assert [r["B"] for r in wide] == [2.0 + b for b in range(6)]

@@ -41,10 +41,16 @@ def restrict(ticks: DataFrame, symbols: Iterable[str] | None) -> DataFrame:
     return ticks if symbols is None else ticks.where(F.col("stock").isin(list(symbols)))
 
 
+def time_bucket(width: float = BUCKET_SECONDS) -> Column:
+    """Number of a tick's time bucket; null for times so far off that their bucket
+    has no 64-bit number."""
+    return (F.col("timestamp") / F.lit(float(width))).try_cast("bigint")
+
+
 def bucket_prices(ticks: DataFrame, width: float = BUCKET_SECONDS) -> DataFrame:
-    """Tick count and unrounded mean price per (bucket, symbol)."""
-    bucket = (F.col("timestamp") / F.lit(float(width))).cast("bigint")
-    return ticks.groupBy(bucket.alias("bucket"), "stock").agg(
+    """Tick count and unrounded mean price per (bucket, symbol). Ticks without a
+    bucket are in none, but their symbols count as symbols of the input."""
+    return ticks.where(time_bucket(width).isNotNull()).groupBy(time_bucket(width).alias("bucket"), "stock").agg(
         F.count(F.lit(1)).alias("ticks"), F.avg("price").alias("mean_price")
     )
 
@@ -65,9 +71,12 @@ def complete_bucket_prices(ticks: DataFrame, width: float = BUCKET_SECONDS, symb
     """The ``bucket_prices`` rows of complete buckets: one pass over the ticks
     for the means, and one over their symbols for how many there are."""
     ticks = restrict(ticks, symbols)
-    k = _symbol_count(ticks)
-    ticked = F.count(F.lit(1)).over(Window.partitionBy("bucket"))
-    prices = bucket_prices(ticks, width).withColumn("_symbols", ticked)
+    return only_complete(bucket_prices(ticks, width), _symbol_count(ticks))
+
+
+def only_complete(prices: DataFrame, k: Column) -> DataFrame:
+    """The ``bucket_prices`` rows of buckets in which all ``k`` symbols ticked."""
+    prices = prices.withColumn("_symbols", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
     return prices.where((F.col("_symbols") == k) & (F.col("_symbols") >= MIN_SYMBOLS)).drop("_symbols")
 
 
@@ -197,8 +206,7 @@ def sector_correlation(ticks: DataFrame, instruments: DataFrame, width: float =
     own complete buckets; sectors that are not computed give no rows."""
     listed = instruments.where(F.col("sector").isNotNull()).select(F.col("symbol").alias("stock"), "sector")
     t = ticks.join(listed, "stock")
-    bucket = (F.col("timestamp") / F.lit(float(width))).cast("bigint")
-    prices = t.groupBy("sector", bucket.alias("bucket"), "stock").agg(F.avg("price").alias("mean_price"))
+    prices = t.where(time_bucket(width).isNotNull()).groupBy("sector", time_bucket(width).alias("bucket"), "stock").agg(F.avg("price").alias("mean_price"))
     k = t.groupBy("sector").agg(F.count_distinct("stock").alias("k"))
     ticked = F.count(F.lit(1)).over(Window.partitionBy("sector", "bucket"))
     kept = prices.withColumn("n", ticked).join(k, "sector").where((F.col("n") == F.col("k")) & (F.col("k") >= MIN_SYMBOLS))
@@ -215,7 +223,7 @@ def rolling_correlation(ticks: DataFrame, days: int = 7, width: float = 3600.0)
     symbol removes nothing. Ticks are reduced to bucket totals first; only those
     are repeated for the dates whose window they fall in.
     """
-    bucket = (F.col("timestamp") / F.lit(float(width))).cast("bigint").alias("bucket")
+    bucket = time_bucket(width).alias("bucket")
     totals = (
         ticks.withColumn("day", utc_day())
         .where(F.col("day").isNotNull())

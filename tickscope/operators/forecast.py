@@ -47,22 +47,16 @@ def ridge_moments(indexed: DataFrame, x: str = "tick_index") -> DataFrame:
     )
 
 
-def chunked_ridge_moments(ticks: DataFrame, chunk_seconds: float = CHUNK_SECONDS) -> DataFrame:
-    """The same per-symbol moments without materialising a global tick index.
-
-    Ticks are ranked within (symbol, time chunk); each chunk contributes its
-    count, mean price, and co-moment of local rank and price (shift-invariant,
-    so equal to the co-moment of the global index). Chunk offsets come from a
-    running count over the symbol's chunks, and chunks are merged with the
-    parallel (co)variance formula, which only adds products of deviations
-    from the global means, so nothing cancels catastrophically. The index
-    0..n-1 has exact mean (n-1)/2 and variance (n^2-1)/12.
-    """
+def ridge_chunks(ticks: DataFrame, chunk_seconds: float = CHUNK_SECONDS, keys: tuple[str, ...] = ()) -> DataFrame:
+    """What the fit needs of each (symbol, time chunk): count, mean price, and the
+    co-moment of local rank and price, which is shift-invariant and so equal to
+    the co-moment of the global index. A late tick changes its own chunk only.
+    ``keys`` are columns that a chunk lies within, such as a day."""
     chunked = ticks.withColumn("_chunk", F.floor(F.col("timestamp") / chunk_seconds))
     local = chunked.withColumn(
-        "_r", (F.row_number().over(Window.partitionBy("stock", "_chunk").orderBy(*TICK_ORDER)) - 1).cast("double")
+        "_r", (F.row_number().over(Window.partitionBy("stock", *keys, "_chunk").orderBy(*TICK_ORDER)) - 1).cast("double")
     )
-    chunks = local.groupBy("stock", "_chunk").agg(
+    return local.groupBy("stock", *keys, "_chunk").agg(
         F.count(F.lit(1)).alias("nc"),
         F.avg("price").alias("yc"),
         (F.covar_pop("_r", "price") * F.count(F.lit(1))).alias("cc"),
@@ -70,6 +64,17 @@ def chunked_ridge_moments(ticks: DataFrame, chunk_seconds: float = CHUNK_SECONDS
         F.min("price").alias("lo"),
         F.max("price").alias("hi"),
     )
+
+
+def ridge_moments_from_chunks(chunks: DataFrame) -> DataFrame:
+    """Per-symbol moments of tick index and price from ``ridge_chunks``, without
+    materialising a global tick index.
+
+    Chunk offsets come from a running count over the symbol's chunks, and chunks
+    are merged with the parallel (co)variance formula, which only adds products
+    of deviations from the global means, so nothing cancels catastrophically. The
+    index 0..n-1 has exact mean (n-1)/2 and variance (n^2-1)/12.
+    """
     before = Window.partitionBy("stock").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("stock")
     placed = (
@@ -103,6 +108,11 @@ def chunked_ridge_moments(ticks: DataFrame, chunk_seconds: float = CHUNK_SECONDS
     )
 
 
+def chunked_ridge_moments(ticks: DataFrame, chunk_seconds: float = CHUNK_SECONDS) -> DataFrame:
+    """Per-symbol moments of tick index and price."""
+    return ridge_moments_from_chunks(ridge_chunks(ticks, chunk_seconds))
+
+
 def ridge_from_moments(moments: DataFrame, lam: float = RIDGE_LAMBDA) -> DataFrame:
     """Unrounded slope and intercept, rounded r2 and rmse, from the moments."""
     sd_y = F.sqrt("vy")
@@ -132,7 +142,13 @@ def ridge_fit(ticks: DataFrame, lam: float = RIDGE_LAMBDA, min_ticks: int = MIN_
 def price_forecast(ticks: DataFrame, lam: float = RIDGE_LAMBDA, min_ticks: int = MIN_FORECAST_TICKS,
                    steps: int = FORECAST_STEPS, chunk_seconds: float = CHUNK_SECONDS) -> DataFrame:
     """Next ``steps`` prices per symbol with fit quality and a model status."""
-    fit = ridge_from_moments(chunked_ridge_moments(ticks, chunk_seconds), lam)
+    return forecast_from_moments(chunked_ridge_moments(ticks, chunk_seconds), lam, min_ticks, steps)
+
+
+def forecast_from_moments(moments: DataFrame, lam: float = RIDGE_LAMBDA, min_ticks: int = MIN_FORECAST_TICKS,
+                          steps: int = FORECAST_STEPS) -> DataFrame:
+    """``price_forecast`` from the moments of tick index and price."""
+    fit = ridge_from_moments(moments, lam)
     trained = F.col("n") >= min_ticks
     preds = F.transform(
         F.sequence(F.lit(1), F.lit(steps)),

@@ -61,12 +61,12 @@ def symbol_history(ticks: DataFrame, symbols: list[str], chunk_seconds: float =
     return tick_index(ticks.where(F.col("stock").isin(list(symbols))), chunk_seconds)
 
 
-def recent_ticks(ticks: DataFrame, k: int = RECENT_TICKS) -> DataFrame:
-    """The last ``k`` ticks of every symbol: recency 1 is the latest."""
-    newest_first = Window.partitionBy("stock").orderBy(*[F.desc(c) for c in TICK_ORDER])
+def recent_ticks(ticks: DataFrame, k: int = RECENT_TICKS, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The last ``k`` ticks of every symbol (and ``keys``): recency 1 is the latest."""
+    newest_first = Window.partitionBy(*keys, "stock").orderBy(*[F.desc(c) for c in TICK_ORDER])
     kept = ticks.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= k)
-    return kept.withColumn("recent_ticks", F.count(F.lit(1)).over(Window.partitionBy("stock"))).select(
-        "stock", "seq", "timestamp", "price", F.col("recency").cast("int").alias("recency"),
+    return kept.withColumn("recent_ticks", F.count(F.lit(1)).over(Window.partitionBy(*keys, "stock"))).select(
+        *keys, "stock", "seq", "timestamp", "price", F.col("recency").cast("int").alias("recency"),
         F.col("recent_ticks").cast("bigint").alias("recent_ticks"),
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickscope.functions.validity import VALID_TICK_SQL
 from tickscope.operators import bands, correlation, dashboard, descriptive, forecast, ordering, quality, replay, running, trend
+from tickscope.plans.incremental import incremental_report_sql
 from tickscope.plans.report import batch_report_sql
 from tickscope.sources.tables import instruments, tick_log, valid_ticks
 
@@ -51,6 +52,7 @@ LATEST_PRICE_SQL = descriptive.latest_price_sql(VALID_TICK_LOG_SQL)
 SYMBOL_COUNTS_SQL = descriptive.symbol_counts_sql(VALID_TICK_LOG_SQL)
 REPORT_METADATA_SQL = descriptive.report_metadata_sql(VALID_TICK_LOG_SQL)
 BATCH_REPORT_SQL = batch_report_sql(VALID_TICK_LOG_SQL)
+INCREMENTAL_REPORT_SQL = incremental_report_sql(VALID_TICK_LOG_SQL)
 DAILY_DESCRIPTIVE_SQL = descriptive.daily_descriptive_sql(VALID_TICK_LOG_SQL)
 
 

@@ -83,3 +83,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path``."""
     fs, p = _hadoop_path(spark, path)
     fs.create(p, True).close()
+
+
+def child_folders(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Sorted paths of what matches ``pattern`` in ``folder``; none if it does not exist."""
+    fs, p = _hadoop_path(spark, f"{folder.rstrip('/')}/{pattern}")
+    return sorted(f"{folder.rstrip('/')}/{status.getPath().getName()}" for status in fs.globStatus(p) or [])
