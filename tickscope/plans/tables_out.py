@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.operators import consolidation, quality
+from tickscope.operators import consolidation, quality, summaries
 from tickscope.operators.descriptive import utc_day
 from tickscope.session import run_folder
 from tickscope.functions.validity import VALID_TICK_SQL
@@ -62,6 +62,20 @@ def read_days(spark: SparkSession, folder: str, first: str, last: str) -> DataFr
     return spark.read.schema(BY_DAY_SCHEMA).parquet(folder).where(F.col("day").between(first, last))
 
 
+def add_summaries(ticks: DataFrame, folder: str) -> None:
+    """Add the daily price summaries of a batch of ticks to the table in ``folder``.
+    Days that have summaries already keep them; readers merge all of a day."""
+    summaries.daily_summaries(ticks).repartitionByRange("day", "stock").write.mode("append").partitionBy("day").parquet(folder)
+
+
+def period_percentiles(spark: SparkSession, tables_dir: str, output: str | None = None, days: int = 7) -> DataFrame:
+    """Store daily summaries of the archive and answer the trailing period of every
+    day from them alone."""
+    target = output or run_folder(spark, "price-summaries")
+    add_summaries(valid_ticks(spark, tables_dir), target)
+    return summaries.period_percentiles(spark.read.schema(summaries.SUMMARY_SCHEMA).parquet(target), days)
+
+
 def rejected_rows(lines: DataFrame, log: DataFrame, records: DataFrame) -> DataFrame:
     """Rows of the three sources that are no valid ticks: their source, where
     they are in it, the reason and their content as bytes."""
