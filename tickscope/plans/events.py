@@ -4,8 +4,10 @@ runs on any keyed time series: one series per event type, or per user."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickscope.operators import correlation, forecast, running
+from tickscope.functions.validity import is_finite
+from tickscope.operators import correlation, forecast, peers, running
 from tickscope.sources.tables import EVENTS_AS_TICKS_SQL, events, events_as_ticks
 
 HOUR = 3600.0
@@ -19,6 +21,11 @@ EVENTS_LIVE_SNAPSHOT_SQL = running.live_snapshot_sql(EVENTS_AS_TICKS_SQL)
 EVENTS_CORRELATION_HOURLY_SQL = correlation.correlation_pairs_sql(EVENTS_AS_TICKS_SQL, HOUR)
 EVENTS_USER_FORECAST_SQL = forecast.price_forecast_sql(EVENTS_BY_USER_SQL)
 EVENTS_AS_TICKS_QUERY_SQL = EVENTS_AS_TICKS_SQL
+USER_DAYS_SQL = """
+SELECT user_id AS series, CAST(ts AS DATE) AS moment, avg(value) AS value FROM events
+WHERE user_id IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL AND isfinite(value) GROUP BY ALL
+"""
+EVENTS_USER_PEERS_SQL = f"SELECT series AS user_id, peer, correlation, shared AS shared_days FROM ({peers.closest_peers_sql(USER_DAYS_SQL)})"
 
 
 def events_as_ticks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,3 +46,10 @@ def events_correlation_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
 def events_user_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ridge forecast of the next five values of every user's series."""
     return forecast.price_forecast(events_as_ticks(events(spark, tables_dir), series="user_id"))
+
+
+def events_user_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every user, the user whose daily mean values move most alike."""
+    known = events(spark, tables_dir).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & is_finite("value"))
+    days = known.groupBy(F.col("user_id").alias("series"), F.unix_date(F.to_date("ts")).alias("moment")).agg(F.avg("value").alias("value"))
+    return peers.closest_peers(days).select(F.col("series").alias("user_id"), "peer", "correlation", F.col("shared").alias("shared_days"))
