@@ -4,7 +4,7 @@ A fingerprint is an invertible Bloom lookup table of fixed size. Every passage o
 the text adds its digest to three cells. Subtracting two fingerprints leaves only
 the passages that differ, and peeling, which takes out cells that hold a single
 passage one after the other, recovers their digests. Where too many differ, the
-passages are dealt to eight tables, and so on until every table can be peeled.
+passages are dealt to four tables, and so on until every table can be peeled.
 
 A passage is a piece of up to 128 characters of a paragraph, so that a change in a
 long paragraph stays small. What follows the next line break is as before. All of this is built
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 PASSAGE = r"[^\n]{1,128}\n*|\n+"
 CELLS = 24  # in three rows of eight
-RETRIES = 6  # each with eight times as many cells; together enough for some four million differing passages
+RETRIES = 8  # each with four times as many cells; together enough for some million differing passages
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -55,25 +55,31 @@ def _without(cell: Column, other: Column) -> Column:
     return _cell(cell["n"] - other["n"], cell["digest"].bitwiseXOR(other["digest"]), cell["check"].bitwiseXOR(other["check"]))
 
 
-def _xor(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x))
+def _placed(digests: Column, sign: int, level: int) -> Column:
+    """Each passage as a cell of its own, with the three cells it belongs to."""
+    return F.transform(digests, lambda d: F.struct(F.lit(sign).alias("n"), d.alias("digest"), _check(d, level).alias("check"), _cells(d, level).alias("cells")))
 
 
-def table(digests: Column, level: int = 0) -> Column:
-    """The lookup table of an array of digests: per cell how many passages it
-    holds, and the exclusive or of their digests and of their checks."""
-    placed = F.transform(digests, lambda d: F.struct(d.alias("digest"), _check(d, level).alias("check"), _cells(d, level).alias("cells")))
-
-    def cell(own: Column) -> Column:
-        return _cell(F.size(own), _xor(F.transform(own, lambda x: x["digest"])), _xor(F.transform(own, lambda x: x["check"])))
+def _gathered(placed: Column) -> Column:
+    nothing = _cell(F.lit(0), F.lit(0).cast("long"), F.lit(0).cast("long"))
 
     def row(items: Column, number: int) -> Column:
         cells = F.sequence(F.lit(8 * number), F.lit(8 * number + 7))
-        return F.transform(cells, lambda i: _let(F.filter(items, lambda x: x["cells"][f"row{number}"] == i), cell))
+
+        def add(cell: Column, x: Column) -> Column:
+            return _cell(cell["n"] + x["n"], cell["digest"].bitwiseXOR(x["digest"]), cell["check"].bitwiseXOR(x["check"]))
+
+        return F.transform(cells, lambda i: F.aggregate(F.filter(items, lambda x: x["cells"][f"row{number}"] == i), nothing, add))
 
     return _let(placed, lambda items: F.concat(*[row(items, number) for number in range(3)]))
 
 
+def table(digests: Column) -> Column:
+    """The lookup table of an array of digests: per cell how many passages it
+    holds, and the exclusive or of their digests and of their checks."""
+    return _gathered(_placed(digests, 1, 0))
+
+
 def fingerprint(table: Column) -> Column:
     """A lookup table as text: for each cell 4, 16 and 8 hexadecimal digits."""
     def digits(value: Column, count: int) -> Column:
@@ -116,8 +122,8 @@ def differences(a: Column, b: Column, table_a: Column, table_b: Column) -> Colum
     """Which passages of two texts differ, from their ``passages`` and their lookup
     tables: ``removed`` are the digests only in ``a``, ``added`` those only in ``b``.
 
-    A difference that cannot be peeled is replaced by eight tables, each for the
-    passages whose digests agree in three more bits, with other cells for every
+    A difference that cannot be peeled is replaced by four tables, each for the
+    passages whose digests agree in two more bits, with other cells for every
     passage.
     """
 
@@ -127,10 +133,11 @@ def differences(a: Column, b: Column, table_a: Column, table_b: Column) -> Colum
 
         def part(number: Column) -> Column:
             def own(digests: Column) -> Column:
-                return F.filter(digests, lambda d: F.shiftright(d, 3 * level).bitwiseAND(7) == number)
+                return F.filter(digests, lambda d: F.shiftright(d, 2 * level).bitwiseAND(3) == number)
 
             def retry(x: Column) -> Column:
-                return recover(x["a"], x["b"], _subtract(table(x["a"], level + 1), table(x["b"], level + 1)), level + 1)
+                both = F.concat(_placed(x["a"], 1, level + 1), _placed(x["b"], -1, level + 1))
+                return recover(x["a"], x["b"], _gathered(both), level + 1)
 
             return _let(F.struct(own(left).alias("a"), own(right).alias("b")), retry)
 
@@ -138,7 +145,7 @@ def differences(a: Column, b: Column, table_a: Column, table_b: Column) -> Colum
             removed, added = F.flatten(F.transform(parts, lambda p: p["removed"])), F.flatten(F.transform(parts, lambda p: p["added"]))
             return F.when(F.forall(parts, lambda p: p.isNotNull()), F.struct(removed.alias("removed"), added.alias("added")))
 
-        return F.coalesce(_peel(difference, level), _let(F.transform(F.sequence(F.lit(0), F.lit(7)), part), united))
+        return F.coalesce(_peel(difference, level), _let(F.transform(F.sequence(F.lit(0), F.lit(3)), part), united))
 
     return recover(a, b, _subtract(table_a, table_b), 0)
 
