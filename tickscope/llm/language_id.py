@@ -134,8 +134,9 @@ def _label_words(model: LanguageModel, words: Words, penalty: float) -> np.ndarr
     first, counts = (np.cumsum(counts) - counts)[order], counts[order]
     # Texts, longest first, advance word by word together.
     running = np.searchsorted(-counts, -np.arange(counts[0]), side="left")
-    states = np.arange(scores.shape[1], dtype=np.uint8)
-    came = np.empty(scores.shape, np.uint8)
+    number = np.min_scalar_type(scores.shape[1])  # one byte up to 255 languages
+    states = np.arange(scores.shape[1], dtype=number)
+    came = np.empty(scores.shape, number)
     value = np.zeros((len(first), scores.shape[1]), np.float32)
     for step, n in enumerate(running):
         at, now = first[:n] + step, value[:n]
@@ -145,7 +146,7 @@ def _label_words(model: LanguageModel, words: Words, penalty: float) -> np.ndarr
         np.maximum(now, switched, out=now)
         now += scores[at]
         now -= now.max(axis=1, keepdims=True)
-    labels = np.empty(len(scores), np.uint8)
+    labels = np.empty(len(scores), number)
     state = value.argmax(axis=1)
     for step in range(len(running) - 1, -1, -1):
         at = first[: running[step]] + step
