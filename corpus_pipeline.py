@@ -26,8 +26,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that are common on their source, and documents of nothing else."""
-    cleaned = line_dedup.drop_boilerplate(docs)
-    kept = cleaned.where((F.col("lines.dropped") == 0) | (F.trim(F.regexp_replace("text", r"\s+", " ")) != ""))
+    counts = max(docs.columns, key=len) + "_lines"  # no column of the documents has this name
+    cleaned = line_dedup.drop_boilerplate(docs, counts=counts)
+    kept = cleaned.where((F.col(counts)["dropped"] == 0) | (F.trim(F.regexp_replace("text", r"\s+", " ")) != ""))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
