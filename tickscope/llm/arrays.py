@@ -100,13 +100,22 @@ def unspaced() -> np.ndarray:
     return found
 
 
-def word_hashes(text: pa.Array, stem: int | None = None, split: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every lower-cased word (run of letters), and the number
-    of words in each text. With ``stem``, only so many first letters count. With
-    ``split``, scripts that do not space words have a word at every letter, made
-    of that letter and the next."""
+@lru_cache(maxsize=1)
+def letters_and_digits() -> np.ndarray:
+    """Like ``letters``, with digits as letters."""
+    lower = letters().copy()
+    digits = [c for c in range(0x20000) if chr(c).isdigit()]
+    lower[digits] = digits
+    return lower
+
+
+def word_hashes(text: pa.Array, stem: int | None = None, split: bool = False, digits: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every lower-cased word (run of letters, with ``digits``
+    also of digits), and the number of words in each text. With ``stem``, only so
+    many first letters count. With ``split``, scripts that do not space words have
+    a word at every letter, made of that letter and the next."""
     offsets, codes = spaced(text)
-    lower = letters()[codes]
+    lower = (letters_and_digits() if digits else letters())[codes]
     single = (lower > 0) & unspaced()[codes] if split else np.zeros(len(codes), bool)
     edges = np.diff(((lower > 0) & ~single).astype(np.int8), prepend=0)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)

@@ -21,7 +21,7 @@ from tickscope.llm.tables import stored
 
 BUCKETS = 1 << 16
 LENGTHS = (1, 2, 3)  # characters in an n-gram
-SAMPLE_PER_LABEL = 2000  # expected rows of each label that the linear model is fitted on
+SAMPLE_PER_LABEL = 2000  # most texts of each label that the linear model is fitted on
 COST = 0.1
 PASSES = 30
 ROWS_AT_ONCE = 64
@@ -89,9 +89,10 @@ def train(documents: DataFrame, text: str = "text", good: str = "quality", sampl
     """Learn from every row with a text and a 0/1 label.
 
     N-gram ratios and the calibration use all labelled rows; the linear model
-    is fitted on about ``sample_per_label`` whole texts of each label, chosen by
-    a hash of the text. Without examples of both labels every text gets the
-    same score.
+    is fitted on at most ``sample_per_label`` different whole texts of each
+    label, chosen by a hash of the text. A repeated text counts there once, and as
+    often as it occurs elsewhere. Without examples of both labels every text gets
+    the same score.
     """
     labelled = documents.where(F.col(text).isNotNull() & F.col(good).isNotNull()).select(
         F.col(text).alias("text"), F.col(good).cast("int").alias("good")
@@ -121,13 +122,14 @@ def train(documents: DataFrame, text: str = "text", good: str = "quality", sampl
         found = [np.flatnonzero(row).astype(np.int32) for _, has in _grams(arrays.plain(batch)) for row in has]
         return arrays.lists(np.array([len(x) for x in found]), np.concatenate(found))
 
-    bound = F.when(F.col("good") == 1, sample_per_label / sizes[1]).otherwise(sample_per_label / sizes[0]) * 2**32
-    order = F.xxhash64("text")
-    sample = labelled.where(F.pmod(order, F.lit(1 << 32)) < bound).select("good", order.alias("order"), buckets("text").alias("buckets")).toArrow()
-    sample = sample.sort_by("order")
+    hashed = labelled.withColumn("order", F.xxhash64("text"))
+    chosen = F.lit(False)
+    for label in (0, 1):
+        first = hashed.where(F.col("good") == label).select("order").distinct().orderBy("order").limit(sample_per_label)
+        chosen |= (F.col("good") == label) & (F.col("order") <= first.agg(F.max("order")).first()[0])
+    texts = hashed.where(chosen).groupBy("good", "order").agg(F.first("text").alias("text"))
+    sample = texts.select("good", "order", buckets("text").alias("buckets")).toArrow().sort_by([("order", "ascending"), ("good", "ascending")])
     signs = sample["good"].to_numpy() * 2.0 - 1
-    if len(set(signs.tolist())) < 2:
-        return QualityModel(scale, np.zeros(BUCKETS), 0.0)
     weights, bias = _fit_hinge([x.values.to_numpy() for x in sample["buckets"]], signs, scale)
     model = QualityModel(scale, weights, bias)
     slope, intercept = fit_logistic(labelled.select("good", margin("text", model).alias("margin")), "margin", "good")

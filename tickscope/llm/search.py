@@ -22,7 +22,6 @@ from tickscope.llm import arrays
 from tickscope.llm.tables import stored
 
 K1, B = 1.2, 0.75
-WORD_LETTERS = 64  # longer words are told apart by so many letters
 BLOCK_DOCUMENTS = 32
 QUERIES_TOGETHER = 1000
 TERMS_TOGETHER = 1_000_000  # query terms held by a task at once
@@ -30,7 +29,7 @@ TERMS_TOGETHER = 1_000_000  # query terms held by a task at once
 
 def _term_counts(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, term and count of every distinct term of each text, and the texts' lengths in words."""
-    terms, lengths = arrays.word_hashes(text, WORD_LETTERS)
+    terms, lengths = arrays.word_hashes(text, digits=True)
     rows = np.repeat(np.arange(len(lengths)), lengths)
     order = np.lexsort((terms, rows))
     terms, rows = terms[order], rows[order]
@@ -102,8 +101,8 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, key: str = "do
     """The ``k`` best documents for each query: ``query_id``, ``rank``, ``doc_id``
     and BM25 ``score``; equal scores are ranked by document id.
 
-    Both tables have a ``key`` and a ``text``; whole texts are used, and a word
-    that a query repeats counts as often. Documents that share no word with a
+    Both tables have a ``key`` and a ``text``; words are runs of
+    letters and digits in whole texts, and one that a query repeats counts as often. Documents that share no word with a
     query are no results, so null and empty queries have none. Other columns are
     ignored. Queries are answered ``QUERIES_TOGETHER`` at a time, each time
     against all documents, so tasks hold a bounded number of them.
