@@ -40,8 +40,9 @@ def running_aggregates(order: Sequence[str] = TICK_ORDER) -> list[Column]:
     ]
 
 
-def round_running(stats: DataFrame) -> DataFrame:
+def round_running(stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return stats.select(
+        *keys,
         "stock",
         r4("avg_price").alias("avg_price"),
         r4("max_price").alias("max_price"),
