@@ -171,6 +171,26 @@ def test_search_matches_brute_force(spark):
         assert {i for i, s in found.get(q, []) if s > -best[-1][0] + 1e-6} == {i for s, i in best if -s > -best[-1][0] + 1e-6}
 
 
+def test_search_splits_texts_once_for_all_queries(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"w{int(w)}" for w in rng.zipf(1.3, 40) if w < 3000) for _ in range(1500)]
+    documents(spark, texts).repartition(3).write.parquet(str(tmp_path / "texts"))
+    docs = spark.read.parquet(str(tmp_path / "texts"))
+    monkeypatch.setattr(search, "QUERIES_TOGETHER", 20)
+    found = search.search(docs, docs.where("doc_id % 30 = 0"), 5)
+    assert not set(found.inputFiles()) & set(docs.inputFiles())  # only the index is read for each group of queries
+    words = [Counter(t.split()) for t in texts]
+    lengths = np.array([sum(w.values()) for w in words])
+    frequency = Counter(w for ws in words for w in ws)
+    rarity = {w: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in frequency.items()}
+    got: dict[int, list] = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.score)
+    for q in range(0, len(texts), 30):
+        scores = [sum(n * rarity[w] * ws[w] * 2.2 / (ws[w] + 1.2 * (0.25 + 0.75 * size / lengths.mean())) for w, n in words[q].items()) for ws, size in zip(words, lengths)]
+        assert got.get(q, []) == pytest.approx([s for s in sorted(scores, reverse=True)[:5] if s])
+
+
 def test_boilerplate_lines(spark):
     rows = [(i, f"page {i}\nShare this\n\nend {i}", "en", "a", "", 0, "") for i in range(40)]
     rows += [(100 + i, "mirrored\nwhole page", "en", "a", "", 0, "") for i in range(40)]  # copies count as one page
