@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickscope.operators import correlation, descriptive, forecast, replay, running
 
@@ -64,6 +65,20 @@ def test_episodes_do_not_depend_on_where_hours_end(spark):
         assert replay.anomaly_episodes(df, seconds).orderBy("first_seq").collect() == whole
 
 
+def test_only_possible_anomalies_are_rounded_exactly(spark, monkeypatch):
+    """Exact rounding of the mean is by far the dearest step of a replay."""
+    rounded = replay._rounded_mean
+
+    def strict(units_total, inexact, n, mean):
+        ordinary = F.abs(F.col("price") - mean) < 1
+        return F.when(ordinary, F.raise_error(F.lit("ordinary tick")).cast("double")).otherwise(rounded(units_total, inexact, n, mean))
+
+    monkeypatch.setattr(replay, "_rounded_mean", strict)
+    df = ticks(spark, [*(("A", 100 + t % 2, t) for t in range(40)), ("A", 150, 40), ("A", 100, 41)])
+    assert [r.seq for r in replay.anomaly_replay(df).collect()] == [40]
+    assert [r.first_seq for r in replay.anomaly_episodes(df).collect()] == [40]
+
+
 def test_correlation_reads_the_ticks_twice(spark, small_dir):
     from tickscope.plans import history
 
