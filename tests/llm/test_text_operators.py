@@ -304,7 +304,11 @@ def test_more_languages_than_a_byte_can_number(spark):
     assert found.field("lang").to_pylist() == list(words)
 
 
-@pytest.mark.parametrize("train, score, mark", [(toxicity.train, toxicity.toxicity, "numbskull"), (quality.train, quality.quality, "wonderful")])
+def with_quality(texts, model):
+    return texts.withColumn("score", quality.quality("text", model))
+
+
+@pytest.mark.parametrize("train, score, mark", [(toxicity.train, toxicity.with_toxicity, "numbskull"), (quality.train, with_quality, "wonderful")])
 def test_classifiers_hold_out(spark, train, score, mark):
     rng = random.Random(4)
     rows = []
@@ -317,12 +321,13 @@ def test_classifiers_hold_out(spark, train, score, mark):
         rows.append((i, " ".join(words), int(label), int(label)))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int")
     model = train(labelled.where("doc_id < 800"))
-    held = labelled.where("doc_id >= 800").select("toxic", score("text", model).alias("score")).collect()
+    held = score(labelled.where("doc_id >= 800"), model).select("toxic", "score").collect()
+    assert len(held) == 400
     assert np.mean([(r.score >= 0.5) == r.toxic for r in held]) > 0.95
-    odd = spark.createDataFrame([(None,), ("",), ("12",), ("x" * 100000,)], "text string").select(score("text", model).alias("s")).collect()
-    assert all(0 <= r.s <= 1 for r in odd)
+    odd = score(spark.createDataFrame([(None, 1), ("", 1), ("12", None), ("x" * 100000, None)], "text string, doc_id long"), model).collect()
+    assert len(odd) == 4 and all(0 <= r.score <= 1 for r in odd)
     single = train(labelled.where("toxic = 0"))  # one class teaches nothing
-    assert labelled.limit(20).select(score("text", single).alias("s")).distinct().count() == 1
+    assert score(labelled.limit(20), single).select("score").distinct().count() == 1
 
 
 def test_quality_learns_from_repeated_texts(spark):
@@ -352,7 +357,7 @@ def test_toxicity_reads_whole_words(spark):
             rows.append((i, run(12) + ("笨蛋" if toxic else "笨水蛋") + run(12), int(toxic)))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.train(labelled.where("doc_id < 600"))
-    held = labelled.where("doc_id >= 600").select("toxic", toxicity.toxicity("text", model).alias("score")).collect()
+    held = toxicity.with_toxicity(labelled.where("doc_id >= 600"), model).collect()
     assert np.mean([(r.score >= 0.5) == r.toxic for r in held]) > 0.95
 
 
@@ -365,8 +370,30 @@ def test_toxicity_backs_off_to_different_contexts(spark):
         words[10:10] = ["velvet", "lantern"] * 4 if toxic else ["lantern"]
         rows.append((" ".join(words), toxic))
     model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
-    word = toxicity._ids(model.words, *toxicity._hashes(pa.array(["lantern"]))[:2])
-    assert word[0] > 0 and model.word_ratio[word[0]] < 0.5
+    word = toxicity._pair_keys(toxicity._sequence(pa.array(["lantern"]))[1][:1], np.uint64(toxicity.WORD))
+    assert word[0] in model.keys and model.ratios[model.keys == word[0]][0] < 0.5
+
+
+def test_toxicity_keeps_rare_words(spark, monkeypatch):
+    """Made-up insults that only three labelled texts have raise scores,
+    whether tasks hold them or find them in the stored table."""
+    rng = random.Random(11)
+    invented = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7))
+    insults, rows = [invented() for _ in range(40)], []
+    for i in range(1200):
+        words = [rng.choice(WORDS) for _ in range(60)] + [invented() for _ in range(5)]
+        if i % 4 == 0:
+            words[50:50] = [insults[i // 4 % 40]]
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = []
+    for frequent in (toxicity.FREQUENT, 1.0):
+        monkeypatch.setattr(toxicity, "FREQUENT", frequent)
+        model = toxicity.train(texts.where("doc_id < 480"))  # every insult occurs three times
+        held = toxicity.with_toxicity(texts.where("doc_id >= 480"), model).orderBy("doc_id").collect()
+        assert np.mean([(r.score >= 0.5) == r.toxic for r in held]) > 0.95
+        scores.append([r.score for r in held])
+    assert np.allclose(*scores, atol=1e-6)
 
 
 def test_empty_tables(spark, piece_model):
@@ -379,6 +406,7 @@ def test_empty_tables(spark, piece_model):
     assert search.search(empty, empty).isEmpty()
     assert mixing.mix(empty, mixing.plan_mixture(empty, "doc_id", levels, mixing.word_count("text"), {}), "doc_id", levels).isEmpty()
     assert empty.select(language_id.identify("text", language_id.train(empty))).isEmpty()
-    assert empty.select(toxicity.toxicity("text", toxicity.train(empty)), quality.quality("text", quality.train(empty))).isEmpty()
+    assert toxicity.with_toxicity(empty, toxicity.train(empty)).isEmpty()
+    assert empty.select(quality.quality("text", quality.train(empty))).isEmpty()
     manifest = token_files.write_token_files(empty, lambda text: text, 2, run_folder(spark, "tokens"))
     assert token_files.read_documents(manifest).isEmpty()
