@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tickscope.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, quality, search, sentencepiece_codec, simhash, token_files, toxicity
-from tickscope.session import run_folder
+from tickscope.session import checkpoint_root, run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, print string, key long, leaf string"
 WORDS = "the of river stone light winter paper garden music window silver morning bridge yellow".split()
@@ -396,6 +396,23 @@ def test_toxicity_keeps_rare_words(spark, monkeypatch):
     assert np.allclose(*scores, atol=1e-6)
 
 
+def test_toxicity_in_many_parts(spark, monkeypatch):
+    """Scores don't depend on the number of parts, and only the table of expressions stays on disk."""
+    rng = random.Random(12)
+    rows = [(i, " ".join([rng.choice(WORDS) + rng.choice("abcdefgh") for _ in range(40)] + ["numbskull"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(300)]
+    texts = spark.createDataFrame([*rows, (None, None, None), (300, "", 0)], "doc_id long, text string, toxic int")
+    monkeypatch.setattr(toxicity, "FREQUENT", 1.0)  # every expression is looked up in the table
+    scores, before = [], set(os.listdir(checkpoint_root(spark)))
+    for size in (toxicity.PART_BYTES, 2000):
+        monkeypatch.setattr(toxicity, "PART_BYTES", size)
+        scored = toxicity.with_toxicity(texts, toxicity.train(texts)).select("doc_id", "score").collect()
+        assert len(scored) == len(rows) + 2
+        scores.append([r.score for r in sorted(scored, key=lambda r: -1 if r.doc_id is None else r.doc_id)])
+    assert np.allclose(*scores, atol=1e-9)
+    left = set(os.listdir(checkpoint_root(spark))) - before
+    assert sorted(name.rsplit("-", 1)[0] for name in left) == ["expressions"] * 2
+
+
 def test_empty_tables(spark, piece_model):
     empty = documents(spark, []).withColumns({"toxic": F.lit(1), "quality": F.lit(1)})
     levels = {"source": F.col("source")}
