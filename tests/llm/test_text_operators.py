@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -17,6 +18,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tickscope.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, quality, search, sentencepiece_codec, simhash, token_files, toxicity
+from tickscope.llm.tables import SHUFFLE_CLEANUP
 from tickscope.session import checkpoint_root, run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, print string, key long, leaf string"
@@ -413,6 +415,19 @@ def test_toxicity_in_many_parts(spark, monkeypatch):
     assert sorted(name.rsplit("-", 1)[0] for name in left) == ["expressions"] * 2
 
 
+def test_toxicity_training_removes_its_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    texts = spark.createDataFrame([(" ".join(WORDS[i % 9 : i % 9 + 6]), i % 2) for i in range(40)], "text string, toxic int")
+    setting, before = spark.conf.get(SHUFFLE_CLEANUP), shuffled()
+    toxicity.train(texts)
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
+    deadline = time.monotonic() + 10  # Spark removes them in the background
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+
+
 def test_empty_tables(spark, piece_model):
     empty = documents(spark, []).withColumns({"toxic": F.lit(1), "quality": F.lit(1)})
     levels = {"source": F.col("source")}
